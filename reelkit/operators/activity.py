@@ -24,7 +24,9 @@ def first_copies(activity: DataFrame, columns: list[str] | None = None) -> DataF
     if "received_at" not in cols:
         cols = cols + ["received_at"]
     row = F.struct(*[F.col(c) for c in cols])
-    picked = activity.groupBy("activity_id").agg(F.min_by(row, F.col("received_at")).alias("_r"))
+    # Copies received at the same instant are told apart by a hash of the row.
+    order = F.struct(F.col("received_at"), F.xxhash64(*[F.col(c) for c in cols]))
+    picked = activity.groupBy("activity_id").agg(F.min_by(row, order).alias("_r"))
     return picked.select("activity_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -35,7 +37,7 @@ def clean_events(activity: DataFrame, columns: list[str] | None = None) -> DataF
     null or empty after trimming.
     """
     cols = columns or ACTIVITY_COLUMNS
-    base = [c for c in dict.fromkeys([*cols, "action"]) if c in ACTIVITY_COLUMNS]
+    base = [c for c in dict.fromkeys([*cols, "action", "received_at"]) if c in ACTIVITY_COLUMNS]
     events = first_copies(activity.select(*dict.fromkeys(["activity_id", *base])), base)
     handle = normalize_handle(F.col("username")) if "username" in base else F.lit(None).cast("string")
     return (events.withColumn("action", clean_action(F.col("action")))

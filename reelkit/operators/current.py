@@ -40,7 +40,10 @@ def latest_by(df: DataFrame, key: str, order: list[Column], columns: list[str] |
     """
     cols = columns or [c for c in df.columns if c != key]
     row = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    # Rows tied on every ordering field are told apart by a hash of the row,
+    # so the pick does not depend on partitioning or arrival order.
+    ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
+                        F.xxhash64(*[F.col(c) for c in cols]).alias("tie"))
     picked = df.groupBy(key).agg(F.min_by(row, ordering).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 

@@ -44,3 +44,7 @@ def with_current(sql: str) -> str:
 
 def with_events(sql: str) -> str:
     return f"WITH ev AS ({CLEAN_EVENTS_SQL})\n{sql}"
+
+
+def with_current_and_events(sql: str) -> str:
+    return f"WITH cur AS ({CURRENT_POSTS_SQL}),\nev AS ({CLEAN_EVENTS_SQL})\n{sql}"

@@ -76,8 +76,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str, tol: float = 1e-6):
     cols, got = spark_rows(spark_df)
-    ref = con.execute(sql).df().astype(object)
-    assert list(ref.columns) == cols, f"columns differ: {list(ref.columns)} vs {cols}"
+    cur = con.execute(sql)
+    ref_cols = [d[0] for d in cur.description]
+    assert ref_cols == cols, f"columns differ: {ref_cols} vs {cols}"
+    ref = pd.DataFrame([list(r) for r in cur.fetchall()], columns=cols).astype(object)
     want = rows_of(ref, cols)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
     for g, w in zip(got, want):
