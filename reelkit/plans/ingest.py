@@ -103,7 +103,7 @@ SELECT id, feed, page, fetched_at, title, username, video_link, comment_count, u
 FROM post_records
 """
 
-_MERGED_SQL = """
+MERGED_SQL = """
 WITH p AS (
   SELECT id, title, comment_count, upvote_count, view_count, exit_count, rating_count, average_rating,
          share_count, upvoted, category.name AS category_name, category.count AS category_count,
@@ -124,9 +124,9 @@ SELECT coalesce(p.id, u.id) AS id, p.title, p.username, p.video_link, p.comment_
 FROM p FULL OUTER JOIN u ON p.id = u.id)
 """
 
-BUILD_MERGED_TABLE_SQL = _MERGED_SQL + "SELECT * FROM merged"
+BUILD_MERGED_TABLE_SQL = MERGED_SQL + "SELECT * FROM merged"
 
-PREPARE_FEATURES_SQL = _MERGED_SQL + """
+PREPARE_FEATURES_SQL = MERGED_SQL + """
 SELECT id, username, title,
        (coalesce(comment_count, 0) + coalesce(upvote_count, 0) + coalesce(view_count, 0)
         + coalesce(share_count_user, 0))::DOUBLE AS engagement_score,
@@ -135,7 +135,7 @@ SELECT id, username, title,
 FROM merged
 """
 
-MERGED_CSV_EXPORT_SQL = _MERGED_SQL + """
+MERGED_CSV_EXPORT_SQL = MERGED_SQL + """
 SELECT id, title, username, video_link, view_count, average_rating, category_name, bio FROM merged
 """
 
