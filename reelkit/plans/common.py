@@ -39,12 +39,12 @@ FROM (SELECT a.*, row_number() OVER (PARTITION BY activity_id ORDER BY received_
 
 
 def with_current(sql: str) -> str:
-    return f"WITH cur AS ({CURRENT_POSTS_SQL})\n{sql}"
+    return f"WITH cur AS MATERIALIZED ({CURRENT_POSTS_SQL})\n{sql}"
 
 
 def with_events(sql: str) -> str:
-    return f"WITH ev AS ({CLEAN_EVENTS_SQL})\n{sql}"
+    return f"WITH ev AS MATERIALIZED ({CLEAN_EVENTS_SQL})\n{sql}"
 
 
 def with_current_and_events(sql: str) -> str:
-    return f"WITH cur AS ({CURRENT_POSTS_SQL}),\nev AS ({CLEAN_EVENTS_SQL})\n{sql}"
+    return f"WITH cur AS MATERIALIZED ({CURRENT_POSTS_SQL}),\nev AS MATERIALIZED ({CLEAN_EVENTS_SQL})\n{sql}"
