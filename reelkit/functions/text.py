@@ -53,5 +53,5 @@ def tokens(text: Column, stop_words: tuple[str, ...] | None = None) -> Column:
     found = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
     if not words:
         return found
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(found, lambda t: ~F.array_contains(stop, t))
+    # isin over literals becomes a hash-set lookup (InSet) in the plan.
+    return F.filter(found, lambda t: ~t.isin(*words))

@@ -152,3 +152,22 @@ SELECT feed, count(*) AS requests, count(n) AS accepted, coalesce(sum(n), 0)::BI
        count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed_http
 FROM c GROUP BY feed
 """
+
+
+def paged_feed_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every recorded feed page through the partitioned page source and parse its records.
+
+    The page source replays the recorded responses of ``feed_pages`` (the
+    latest response per page); against the live service the same job uses
+    the ``http`` transport with the caller's endpoint and token.
+    """
+    from reelkit.sources import paged_feed
+    from reelkit.sources.tables import table_path
+
+    pages_table = read_table(spark, folder, "feed_pages")
+    last = {r["feed"]: int(r["last"]) for r in
+            pages_table.groupBy("feed").agg(F.max("page").alias("last")).collect()}
+    pages = paged_feed.read_pages(spark, sorted(last), last, transport="table",
+                                  path=table_path(folder, "feed_pages"))
+    numbered = pages.withColumn("request_id", F.xxhash64("feed", "page"))
+    return feed_api.delivered_records(numbered).select("feed", "page", "position", "id", "username", "title")

@@ -18,12 +18,18 @@ from reelkit.sources.tables import read_table
 
 
 def month_batches(df: DataFrame, ts_col: str) -> list[tuple[int, DataFrame]]:
-    """Split a table into batches by calendar month of ``ts_col`` (UTC), in month order."""
+    """Split a table into batches by calendar month of ``ts_col`` (UTC), in month order.
+
+    The distinct months are collected to the driver; there are a handful per
+    year of data.
+    """
     month = F.date_format(F.col(ts_col), "yyyyMM")
     months = sorted(r[0] for r in df.select(month.alias("m")).where(F.col("m").isNotNull()).distinct().collect())
-    batches = [(i, df.where(month == m)) for i, m in enumerate(months)]
-    rest = df.where(F.col(ts_col).isNull())
-    return batches + [(len(months), rest)]
+    if not months:
+        return [(0, df)]
+    # Rows without a timestamp travel with the first batch.
+    first = (month == months[0]) | F.col(ts_col).isNull()
+    return [(0, df.where(first))] + [(i, df.where(month == m)) for i, m in enumerate(months) if i > 0]
 
 
 def upsert_posts(spark: SparkSession, table: str, batch_id: int, records: DataFrame) -> None:
