@@ -151,16 +151,18 @@ def trending_scores(events: DataFrame, reference_time: str, half_life_hours: flo
             .groupBy("post_id").agg(F.sum(weight).alias("score")))
 
 
-def approx_distinct_viewers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewing handles per post.
+def approx_distinct_viewers(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct viewing handles per post, from mergeable HLL sketches.
 
-    With ``rsd=0.01`` the sketch keeps its exact sparse form for small sets,
-    so counts up to a few hundred are exact and larger ones are within about
-    3 standard errors (3%).
+    The DataSketches HLL aggregate keeps small sets as exact coupon lists, so
+    small counts come back exact; with ``lg_config_k=14`` larger counts have
+    a relative standard error near 0.8%. Sketches are combined map-side, so
+    a post with very many viewers costs one fixed-size sketch per partition.
     """
     views = events.where((F.col("action") == "view") & F.col("user_handle").isNotNull())
     return (views.groupBy("post_id")
-            .agg(F.approx_count_distinct("user_handle", rsd).cast("double").alias("viewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_handle", lg_config_k)).cast("double")
+                 .alias("viewers")))
 
 
 def watch_time_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
