@@ -10,6 +10,7 @@ distinct; NaN is written and read as ``NaN``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A null marker that never matches a value read back: unquoted empty fields
@@ -29,8 +30,14 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV files, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as header CSV files, replacing earlier output at ``path``.
+
+    Struct, array and map columns are written as JSON text.
+    """
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    cols = [F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, nested) else F.col(f"`{f.name}`")
+            for f in df.schema.fields]
+    df.select(*cols).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
