@@ -199,3 +199,33 @@ FROM (SELECT post_id, count(*) AS rating_events, avg(rating) AS events_mean FROM
       WHERE action = 'rating' AND rating IS NOT NULL GROUP BY post_id) r
 LEFT JOIN cur c ON c.id = r.post_id
 """)
+
+
+AFFINITY_ACTIONS = ("view", "like")
+
+
+def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user handle and category: view and like events, and their share of the user's total.
+
+    Events are deduplicated and cleaned as everywhere; each event counts for
+    the category of its post's current version. Events on posts without a
+    current post or category are left out of both counts.
+    """
+    ev = (events(spark, folder, ["username", "post_id", "action"])
+          .where(F.col("action").isin(*AFFINITY_ACTIONS) & F.col("user_handle").isNotNull()))
+    cats = (posts_now(spark, folder, ["category_name"]).where(F.col("category_name").isNotNull())
+            .select(F.col("id").alias("post_id"), "category_name"))
+    per_cat = (ev.join(cats, "post_id").groupBy("user_handle", "category_name")
+               .agg(F.count(F.lit(1)).alias("events")))
+    totals = per_cat.groupBy("user_handle").agg(F.sum("events").alias("_total"))
+    return (per_cat.join(totals, "user_handle")
+            .select("user_handle", "category_name", "events", (F.col("events") / F.col("_total")).alias("share")))
+
+
+CATEGORY_AFFINITY_SQL = with_current_and_events("""
+, pc AS (SELECT e.user_handle, c.category_name, count(*) AS events
+         FROM ev e JOIN cur c ON c.id = e.post_id
+         WHERE e.action IN ('view', 'like') AND e.user_handle IS NOT NULL AND c.category_name IS NOT NULL
+         GROUP BY 1, 2)
+SELECT user_handle, category_name, events, events / sum(events) OVER (PARTITION BY user_handle) AS share FROM pc
+""")

@@ -94,3 +94,25 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files below ``paths`` (names, sizes, modification times).
+
+    Used to key results derived from inputs, such as fitted models, so that
+    they are reused only while the inputs are unchanged.
+    """
+    import hashlib
+
+    jvm = spark._jvm
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode("utf-8"))
+    return digest.hexdigest()[:24]
