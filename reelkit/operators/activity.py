@@ -95,26 +95,52 @@ def late_event_report(events: DataFrame, late_after_seconds: int = 3600) -> Data
             .drop("_max_us"))
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(events: DataFrame, gap_minutes: int = 30, bucket_hours: int = 6) -> DataFrame:
     """Sessions of each handle: a new session starts after a gap of more than ``gap_minutes``.
 
-    A window ordered by time inside each handle finds session starts (lag),
-    a running sum numbers the sessions, and an aggregation closes them. The
-    heaviest handle's events go to one task, as any per-user time ordering
-    requires; the work there is a sort of that user's events.
+    A heavy user may hold a large share of all events, so no step orders all
+    of one user's events in one task:
+
+    1. Events are ordered inside (handle, time bucket) windows only.
+    2. A small table with one row per (handle, bucket) carries the last event
+       time of the previous non-empty bucket, which decides whether a bucket's
+       first event starts a session, and the latest session start before the
+       bucket, for buckets that continue an earlier session.
+    3. Each event is labelled with the start time of its session, and the
+       sessions are a grouped aggregation on (handle, session start), which
+       combines map-side.
     """
-    per_user = events.where(F.col("user_handle").isNotNull()).select(
-        "user_handle", "occurred_at", "post_id", "activity_id")
-    w = Window.partitionBy("user_handle").orderBy("occurred_at", "activity_id")
-    gap_us = F.unix_micros("occurred_at") - F.unix_micros(F.lag("occurred_at").over(w))
-    starts = per_user.withColumn(
-        "_new", F.when(gap_us.isNull() | (gap_us > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (numbered.groupBy("user_handle", "_session")
+    gap_us = gap_minutes * 60 * 1_000_000
+    bucket_us = bucket_hours * 3_600 * 1_000_000
+    ev = (events.where(F.col("user_handle").isNotNull())
+          .select("user_handle", "occurred_at", "post_id", "activity_id",
+                  F.unix_micros("occurred_at").alias("t"))
+          .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_us))))
+    in_bucket = Window.partitionBy("user_handle", "bucket").orderBy("t", "activity_id")
+    ev = ev.withColumn("prev_t", F.lag("t").over(in_bucket))
+    # Per (handle, bucket): first and last event, and the last session start
+    # that begins inside the bucket (first event excluded, decided below).
+    inner_start = F.when(F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > gap_us), F.col("t"))
+    buckets = ev.groupBy("user_handle", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max(inner_start).alias("last_inner_start"))
+    per_user = Window.partitionBy("user_handle").orderBy("bucket")
+    buckets = buckets.withColumn("before_t", F.lag("last_t").over(per_user))
+    first_starts = F.col("before_t").isNull() | (F.col("first_t") - F.col("before_t") > gap_us)
+    buckets = buckets.withColumn(
+        "last_start", F.greatest(F.when(first_starts, F.col("first_t")), F.col("last_inner_start")))
+    # The latest session start strictly before each bucket.
+    buckets = buckets.withColumn(
+        "carry_start", F.max("last_start").over(per_user.rowsBetween(Window.unboundedPreceding, -1)))
+    labelled = ev.join(buckets.select("user_handle", "bucket", "before_t", "carry_start"), ["user_handle", "bucket"])
+    starts_here = F.when(
+        (F.col("prev_t").isNull() & (F.col("before_t").isNull() | (F.col("t") - F.col("before_t") > gap_us)))
+        | (F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > gap_us)), F.col("t"))
+    running = F.max(starts_here).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    labelled = labelled.withColumn("session", F.coalesce(running, F.col("carry_start")))
+    return (labelled.groupBy("user_handle", "session")
             .agg(F.min("occurred_at").alias("session_start"), F.max("occurred_at").alias("session_end"),
                  F.count(F.lit(1)).alias("events"), F.countDistinct("post_id").alias("posts"))
-            .drop("_session"))
+            .drop("session"))
 
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
