@@ -167,7 +167,7 @@ def paged_feed_source(spark: SparkSession, folder: str) -> DataFrame:
     pages_table = read_table(spark, folder, "feed_pages")
     last = {r["feed"]: int(r["last"]) for r in
             pages_table.groupBy("feed").agg(F.max("page").alias("last")).collect()}
-    pages = paged_feed.read_pages(spark, sorted(last), last, transport="table",
+    pages = paged_feed.read_pages(spark, sorted(last), last, transport="table", pages_per_partition=100,
                                   path=table_path(folder, "feed_pages"))
     numbered = pages.withColumn("request_id", F.xxhash64("feed", "page"))
     return feed_api.delivered_records(numbered).select("feed", "page", "position", "id", "username", "title")
