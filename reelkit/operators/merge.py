@@ -53,37 +53,55 @@ def flatten_post_records(records: DataFrame) -> DataFrame:
     return records.select(*kept, *cat).select(*FLAT_POST_COLUMNS)
 
 
-def merge_feeds(flat: DataFrame, feeds: tuple[str, ...] = POST_FEEDS) -> DataFrame:
-    """One row per distinct merge-field tuple, with ``in_<feed>`` membership flags."""
-    flags = [F.max(F.col("feed") == F.lit(f)).alias(f"in_{f}") for f in feeds]
-    return flat.groupBy(*MERGE_KEYS).agg(*flags)
-
-
-def attach_users(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Full outer pairing of post rows and user rows on user id = post id.
+def merge_feeds(flat: DataFrame, feeds: tuple[str, ...] = POST_FEEDS, multiply_repeats: bool = False) -> DataFrame:
+    """One row per distinct merge-field tuple, with ``in_<feed>`` membership flags.
 
-    ``users`` has one row per id. The full outer join is written as a left
-    join (post rows keep their order of magnitude; AQE can split a skewed
-    post id) plus the user rows whose id has no post, found by an anti join
-    against the distinct post ids.
+    With ``multiply_repeats`` a tuple instead appears as many times as a chain
+    of full outer joins of the feeds would produce: the product over the
+    feeds of its number of copies there (at least one).
+    """
+    flags = [F.max(F.col("feed") == F.lit(f)).alias(f"in_{f}") for f in feeds]
+    if not multiply_repeats:
+        return flat.groupBy(*MERGE_KEYS).agg(*flags)
+    copies = [F.greatest(F.count(F.when(F.col("feed") == F.lit(f), 1)), F.lit(1)).alias(f"_n_{f}") for f in feeds]
+    grouped = flat.groupBy(*MERGE_KEYS).agg(*flags, *copies)
+    times = F.lit(1)
+    for f in feeds:
+        times = times * F.col(f"_n_{f}")
+    return (grouped.withColumn("_copy", F.explode(F.sequence(F.lit(1), times.cast("int"))))
+            .drop("_copy", *[f"_n_{f}" for f in feeds]))
+
+
+def attach_users(posts: DataFrame, users: DataFrame, post_key: str = "id", user_key: str = "id") -> DataFrame:
+    """Full outer pairing of post rows and user rows on ``user_key`` = ``post_key``.
+
+    The default pairs user ids with post ids; ``post_key="username"`` with
+    ``user_key="username"`` attaches each post's author instead. ``users``
+    has one row per key. The full outer join is written as a left join (AQE
+    can split a skewed post key) plus the user rows whose key has no post,
+    found by an anti join against the distinct post keys; on those rows
+    ``id`` is the user's id.
     """
-    u = users.select(F.col("id").alias("_uid"), *[F.col(c) for c in USER_FIELDS if c != "share_count"],
+    u = users.select(F.col(user_key).alias("_ukey"), F.col("id").alias("_uid"),
+                     *[F.col(c) for c in USER_FIELDS if c != "share_count"],
                      F.col("share_count").alias("share_count_user"))
     p = posts.withColumnRenamed("share_count", "share_count_post")
-    with_user = p.join(u, p["id"] == u["_uid"], "left").drop("_uid")
-    post_ids = posts.select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
-    lonely = u.join(post_ids, u["_uid"] == post_ids["_pid"], "left_anti").withColumnRenamed("_uid", "id")
+    with_user = p.join(u, p[post_key] == u["_ukey"], "left").drop("_ukey", "_uid")
+    post_keys = posts.select(F.col(post_key).alias("_pkey")).where(F.col("_pkey").isNotNull()).distinct()
+    lonely = (u.join(post_keys, u["_ukey"] == post_keys["_pkey"], "left_anti")
+              .drop("_ukey").withColumnRenamed("_uid", "id"))
     for f in POST_FEEDS:
         lonely = lonely.withColumn(f"in_{f}", F.lit(False))
     merged = with_user.unionByName(lonely, allowMissingColumns=True)
     return merged.select(*MERGED_COLUMNS).fillna(False, subset=[f"in_{f}" for f in POST_FEEDS])
 
 
-def build_merged_table(post_records: DataFrame, user_records: DataFrame) -> DataFrame:
+def build_merged_table(post_records: DataFrame, user_records: DataFrame, multiply_repeats: bool = False,
+                       post_key: str = "id", user_key: str = "id") -> DataFrame:
     """The merged table: distinct feed tuples with flags, paired with the current user record."""
-    merged_posts = merge_feeds(flatten_post_records(post_records))
-    users = current_users(user_records, USER_FIELDS)
-    return attach_users(merged_posts, users)
+    merged_posts = merge_feeds(flatten_post_records(post_records), multiply_repeats=multiply_repeats)
+    users = current_users(user_records, list(dict.fromkeys(USER_FIELDS + ([user_key] if user_key != "id" else []))))
+    return attach_users(merged_posts, users, post_key, user_key)
 
 
 def engagement_score(comment="comment_count", upvote="upvote_count", view="view_count",

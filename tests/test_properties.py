@@ -59,3 +59,37 @@ def test_engagement_uses_the_attached_user_shares_and_nan_text(spark):
     assert feats[1].engagement_score == 10.0
     assert feats[1].metadata == "nan nan a b"
     assert feats[2].engagement_score == 1.0  # null comments as 0, -1 views kept, no user shares
+
+
+def test_merge_can_multiply_repeats_like_chained_joins(spark):
+    # A row twice in one feed and three times in another gives six rows.
+    rows = [_post(feed="view")] * 2 + [_post(feed="like")] * 3
+    posts = spark.createDataFrame(rows, POST_SCHEMA)
+    users = spark.createDataFrame([], USER_SCHEMA)
+    assert build_merged_table(posts, users).count() == 1
+    assert build_merged_table(posts, users, multiply_repeats=True).count() == 6
+
+
+def test_attach_users_by_author_handle(spark):
+    posts = spark.createDataFrame([_post(id=7, username="ann")], POST_SCHEMA)
+    users = spark.createDataFrame([(3, datetime.datetime(2026, 3, 1), "ann", "hi", None, 4, 0, 0, None)], USER_SCHEMA)
+    row = build_merged_table(posts, users, post_key="username", user_key="username").collect()
+    assert len(row) == 1 and row[0].id == 7 and row[0].bio == "hi" and row[0].share_count_user == 4
+
+
+def test_exclude_seen_and_seed_options(spark):
+    from reelkit.operators import factorization as fz
+    cells = spark.createDataFrame([("u0", 0, 2.0), ("u0", 1, 1.0), ("u1", 0, 1.0), ("u1", 1, 2.0), ("u2", 2, 2.0)],
+                                  "user string, item long, value double")
+    model = fz.fit_truncated_svd(cells, "user", "item", "value", 2)
+    users = spark.createDataFrame([("u0",)], "key string")
+    seen = cells.select(F.col("user").alias("key"), "item")
+    assert {r.item for r in fz.recommend_for_users(model, users, 3).collect()} == {0, 1, 2}
+    assert {r.item for r in fz.recommend_for_users(model, users, 3, seen=seen).collect()} == {2}
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red dog")], "id long, text string")
+    tok = ts.tokenize(docs)
+    weights = ts.tfidf(tok)
+    model_t = content.TextModel(docs, tok, weights, ts.vectors_with_empty(docs.select("id"), weights))
+    seeds = spark.createDataFrame([(1,)], "seed_id long")
+    assert [r.id for r in content.similar_to_seeds(model_t, seeds, 2).orderBy("rank").collect()] == [1, 2]
+    assert [r.id for r in content.similar_to_seeds(model_t, seeds, 2, include_seed=False).collect()] == [2]
