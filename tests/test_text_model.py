@@ -75,3 +75,17 @@ def test_blocked_cosine_equals_brute_force(spark):
         for rank, (s, d) in enumerate(sorted(scores)[:3], start=1):
             want[(q, rank)] = (d, round(-s, 9))
     assert got == want
+
+
+def test_hot_key_spread_over_blocks_with_large_ids(spark):
+    # One key owns most member vectors; ids above 2**53 must survive exactly.
+    big = 2 ** 60
+    rows = [(big + i, "alpha beta" if i % 3 else "gamma beta", ) for i in range(40)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    weights = ts.tfidf(ts.tokenize(docs))
+    vectors = ts.vectors_with_empty(docs.select("id"), weights)
+    members = weights.where(F.col("id") < big + 30).select(
+        F.lit(7).cast("long").alias("qkey"), F.col("id").alias("member"), "term", "weight")
+    got = ts.top_k_cosine(members, vectors, 3, exclude_members=True, block_rows=5).orderBy("rank").collect()
+    assert [r.id for r in got] == [big + 30, big + 31, big + 32]
+    assert all(r.score == pytest.approx(1.0) for r in got)
