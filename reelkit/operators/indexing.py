@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkit.session import ensure_checkpoint_dir
+
 
 def dense_index(df: DataFrame, column: str, index_col: str = "idx") -> DataFrame:
     """Distinct non-null values of ``column`` numbered 0..n-1: (column, index_col).
 
     Works like ``zipWithIndex``: each partition's count is collected (one
     number per partition, not per key), turned into offsets, and added to the
-    position of each key inside its partition. The keyed rows are persisted
-    so that the counts and the numbering see the same partitioning.
+    position of each key inside its partition. The numbered keys are
+    checkpointed to the shared checkpoint folder, so a lost executor cannot
+    renumber them after the offsets were taken.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = (df.select(column).where(F.col(column).isNotNull()).distinct()
             .select(column, F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .checkpoint(eager=True))
     parts = sorted((r["_p"], r["n"], r["m0"]) for r in
                    keys.groupBy("_p").agg(F.count(F.lit(1)).alias("n"), F.min("_m").alias("m0")).collect())
     offsets, total = [], 0

@@ -116,3 +116,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
         digest.update("\n".join(sorted(entries)).encode("utf-8"))
     return digest.hexdigest()[:24]
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the session's shared checkpoint folder the target of ``DataFrame.checkpoint``."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
+    return root

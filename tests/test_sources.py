@@ -4,8 +4,6 @@ import datetime
 import math
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from reelkit.operators.merge import build_merged_table
 from reelkit.sources import feed_api, legacy_exports
