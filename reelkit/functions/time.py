@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
 def utc_day(ts: Column) -> Column:
@@ -28,6 +29,9 @@ def parse_created_text(text: Column) -> Column:
     wall = F.try_to_timestamp(as_utc, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     return (
         F.when(text.rlike(iso) | text.rlike(plain), wall)
-        .when(text.rlike(digits) & (F.length(text) <= 12),
-              F.timestamp_seconds(text.cast("bigint")))
+        # Digit strings count as epoch seconds while the instant fits Spark's
+        # microsecond timestamps (up to 9,223,372,036,854 seconds).
+        .when(text.rlike(digits) & (F.length(text) <= 13)
+              & (text.try_cast("decimal(20,0)") <= F.lit(MAX_EPOCH_SECONDS)),
+              F.timestamp_seconds(text.try_cast("bigint")))
     )
