@@ -11,14 +11,14 @@ from reelkit.sources.paged_feed import FeedPageReader
 def test_parse_created_text(spark):
     # Made-up creation-time values for the test.
     values = ["2026-03-27T02:16:57Z", "2026-03-27 02:16:57", "1774577817", "0", "2026-03-27T02:16:57+01:00",
-              "27/03/2026", "", "9223372036854", "9223372036855", "2026-02-30 00:00:00"]
+              "27/03/2026", "", "253402300799", "9223372036855", "2026-02-30 00:00:00"]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r.ts for r in df.select(parse_created_text(F.col("t")).alias("ts")).collect()]
     want = datetime.datetime(2026, 3, 27, 2, 16, 57)
     assert got[0] == want and got[1] == want and got[2] == want
     assert got[3] == datetime.datetime(1970, 1, 1)
     assert got[4] is None and got[5] is None and got[6] is None
-    assert got[7] is not None and got[8] is None and got[9] is None
+    assert got[7] == datetime.datetime(9999, 12, 31, 23, 59, 59) and got[8] is None and got[9] is None
 
 
 def test_utc_day_ignores_session_time_zone(spark):
