@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import ast
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,11 +48,22 @@ def literal_to_json(text: str | None) -> str | None:
     if not isinstance(value, dict) or not _plain_value(value):
         return None
     try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=True)
+        return json.dumps(_finite(value), ensure_ascii=False, allow_nan=False)
     except (TypeError, ValueError):
         return None
 
 
+def _finite(value):
+    """The value with infinite or NaN floats (valid literals, not JSON) written as None."""
+    if isinstance(value, float):
+        return value if math.isfinite(value) else None
+    if isinstance(value, list):
+        return [_finite(v) for v in value]
+    if isinstance(value, dict):
+        return {k: _finite(v) for k, v in value.items()}
+    return value
+
+
 @F.pandas_udf(T.StringType())
 def literal_json(payload: pd.Series) -> pd.Series:
     """Vectorised :func:`literal_to_json` over a batch of payload cells."""

@@ -72,6 +72,7 @@ LEGACY = [
     (7, "view.csv", "{'id': 11.0, 'title': None, 'tags': ['a', 'b']}"),
     (8, "view.csv", '{"id": 12, "title": "plain json"}'),
     (9, "view.csv", "['not', 'a', 'dict']"),
+    (10, "view.csv", "{'id': 13, 'title': 'big', 'average_rating': 1e400}"),
 ]
 
 
@@ -88,6 +89,7 @@ def test_decode_legacy_payloads(spark):
     assert got[5] == got[6] == got[9] == (False, None, None, None)
     assert got[7] == (True, None, None, None)
     assert got[8] == (True, 12, None, "plain json")
+    assert got[10] == (True, 13, None, "big")
 
 
 def test_csv_round_trip_keeps_text_exactly(spark):
