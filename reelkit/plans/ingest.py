@@ -42,9 +42,14 @@ def feed_page_summary(spark: SparkSession, folder: str) -> DataFrame:
 def decode_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the literal-text records of the old CSV exports, flagging rows that do not decode."""
     rows = read_table(spark, folder, "legacy_rows")
-    out = work_dir(spark, "legacy_rows")
-    legacy_exports.land_legacy_rows(rows, out)
-    return legacy_exports.decoded_summary(legacy_exports.decode_payloads(rows))
+    paths = legacy_exports.land_legacy_rows(rows, work_dir(spark, "legacy_rows"))
+    # The result comes from the landed tables: every payload is decoded once.
+    good = spark.read.parquet(paths["records"]).select(
+        "row_id", "source_file", F.lit(True).alias("decoded"), "id", "username", "title")
+    bad = spark.read.parquet(paths["quarantine"]).select(
+        "row_id", "source_file", F.lit(False).alias("decoded"), F.lit(None).cast("bigint").alias("id"),
+        F.lit(None).cast("string").alias("username"), F.lit(None).cast("string").alias("title"))
+    return good.unionByName(bad)
 
 
 def flatten_post_records(spark: SparkSession, folder: str) -> DataFrame:
