@@ -23,8 +23,10 @@ def ingest_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = work_dir(spark, "feed_pages")
     paths = feed_api.land_feed_pages(spark, read_table(spark, folder, "feed_pages"), out)
-    posts = spark.read.parquet(paths["posts"]).select(*LANDED_COLUMNS)
-    users = spark.read.parquet(paths["users"]).select(
+    # Declared schemas: a feed without accepted pages leaves no files to infer from.
+    posts = spark.read.schema(feed_api.landed_schema(feed_api.POST_RECORD_FIELDS, partitioned=True)).parquet(
+        paths["posts"]).select(*LANDED_COLUMNS)
+    users = spark.read.schema(feed_api.landed_schema(feed_api.USER_RECORD_FIELDS)).parquet(paths["users"]).select(
         "request_id", "feed", "page", "position", "id", "username", F.lit(None).cast("string").alias("title"))
     return posts.unionByName(users).select(*LANDED_COLUMNS)
 
@@ -44,9 +46,11 @@ def decode_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "legacy_rows")
     paths = legacy_exports.land_legacy_rows(rows, work_dir(spark, "legacy_rows"))
     # The result comes from the landed tables: every payload is decoded once.
-    good = spark.read.parquet(paths["records"]).select(
+    records_schema = legacy_exports.decoded_records(legacy_exports.decode_payloads(rows)).schema
+    good = spark.read.schema(records_schema).parquet(paths["records"]).select(
         "row_id", "source_file", F.lit(True).alias("decoded"), "id", "username", "title")
-    bad = spark.read.parquet(paths["quarantine"]).select(
+    quarantine_schema = legacy_exports.quarantined(legacy_exports.decode_payloads(rows)).schema
+    bad = spark.read.schema(quarantine_schema).parquet(paths["quarantine"]).select(
         "row_id", "source_file", F.lit(False).alias("decoded"), F.lit(None).cast("bigint").alias("id"),
         F.lit(None).cast("string").alias("username"), F.lit(None).cast("string").alias("title"))
     return good.unionByName(bad)

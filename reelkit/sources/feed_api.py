@@ -144,6 +144,15 @@ def typed_records(items: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     return items.select("request_id", "feed", "page", F.col("position").cast("int").alias("position"), *cols)
 
 
+def landed_schema(fields: list[tuple[str, str]], partitioned: bool = False) -> str:
+    """DDL of a landed record table (``feed`` last when it is the partition column)."""
+    cols = ["request_id bigint"] + ([] if partitioned else ["feed string"]) + ["page bigint", "position int"]
+    cols += [f"`{name}` {dtype}" for name, dtype in fields]
+    if partitioned:
+        cols.append("feed string")
+    return ", ".join(cols)
+
+
 def land_feed_pages(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[str, str]:
     """Land page responses below ``out_dir``; already processed request ids add nothing.
 
