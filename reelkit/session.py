@@ -124,3 +124,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return root
+
+
+BLOCK_ROWS_CONF = "reelkit.blockRows"
+
+
+def block_rows(spark: SparkSession, default: int = 2048) -> int:
+    """Rows per side of one grouped-map product task (setting ``reelkit.blockRows``).
+
+    A task holds about ``block_rows ** 2`` scores of eight bytes; raise it
+    where executors have memory to spare (fewer, larger tasks).
+    """
+    return int(spark.conf.get(BLOCK_ROWS_CONF, str(default)))
