@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from reelkit.llm.decontamination import benchmark_leaks
 from reelkit.llm.length_packing import pack_by_length
+from reelkit.llm.license_scan import scan_licenses
+from reelkit.llm.page_text import extract_main_text, fit_page_model
+from reelkit.llm.personal_data import find_personal_data
+from reelkit.llm.quality_rules import COUNTS, fit_quality_rules, rejected_by, text_statistics
 from reelkit.llm.secret_scan import find_secrets
 from reelkit.llm.shingle_join import near_copy_components
 from reelkit.llm.toxicity import fit_toxicity_grammar, score_toxicity
+from reelkit.llm.warc_bundles import read_records, write_bundles
 from reelkit.sources.tables import read_table
 
 
@@ -51,3 +56,45 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The training batch of every sequence of every document."""
     return pack_by_length(read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of each document, with sources as top directories and languages below them."""
+    docs = read_table(spark, folder, "documents")
+    path = F.concat_ws("/", "source", "lang", F.coalesce(F.col("doc_id").cast("string"), F.lit("unknown")))
+    found = scan_licenses(docs.select(path.alias("path"), "text"))
+    return found.select(F.substring_index("path", "/", -1).try_cast("long").alias("doc_id"), "*")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics of each document, and whether it is kept by fixed limits and learnt rules."""
+    docs = read_table(spark, folder, "documents")
+    rules = fit_quality_rules(docs, read_table(spark, folder, "labels"))
+    counted = docs.select("doc_id", F.explode(F.array(text_statistics(F.col("text")))).alias("counts"))
+    failed = (F.col("counts.n_words") < 50) | (100 * F.col("counts.n_repeat_words") > 50 * F.col("counts.n_words"))
+    rule = rejected_by(rules, F.col("counts"))
+    return counted.select("doc_id", *[f"counts.{name}" for name in COUNTS[:5]], failed.alias("base_failed"),
+                          (~failed & rule.isNull()).alias("kept"), rule.alias("rejected_by_rule"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to seekable WARC bundles, as read back from there."""
+    records = read_records(write_bundles(read_table(spark, folder, "pages")))
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the personal data in each document."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    fixed = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, fixed),
+                        F.sha2(_joined(F.filter("personal_data", lambda s: s["kind"].isin(*fixed))), 256).alias("base_sha256"),
+                        _joined(F.col("personal_data")).alias("spans"))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    found = extract_main_text(pages, fit_page_model(spark))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
