@@ -21,9 +21,10 @@ def parse_created_text(text: Column) -> Column:
     a text of decimal digits only (seconds since 1970-01-01T00:00:00Z). Anything
     else gives null.
     """
-    iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-    plain = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-    digits = r"^\d+$"
+    iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
+    plain = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+    digits = r"^[0-9]+\z"
+    seconds = F.regexp_replace(text, "^0+(?=[0-9])", "")
     # The wall-clock forms are read as UTC by appending an explicit offset.
     as_utc = F.concat(F.regexp_replace(text, r"[TZ]", " ").substr(1, 19), F.lit("+00:00"))
     wall = F.try_to_timestamp(as_utc, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
@@ -31,7 +32,7 @@ def parse_created_text(text: Column) -> Column:
         F.when(text.rlike(iso) | text.rlike(plain), wall)
         # Digit strings count as epoch seconds while the instant fits Spark's
         # microsecond timestamps (up to 9,223,372,036,854 seconds).
-        .when(text.rlike(digits) & (F.length(text) <= 13)
-              & (text.try_cast("decimal(20,0)") <= F.lit(MAX_EPOCH_SECONDS)),
-              F.timestamp_seconds(text.try_cast("bigint")))
+        .when(text.rlike(digits) & (F.length(seconds) <= 13)
+              & (seconds.try_cast("decimal(20,0)") <= F.lit(MAX_EPOCH_SECONDS)),
+              F.timestamp_seconds(seconds.try_cast("bigint")))
     )

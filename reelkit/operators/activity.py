@@ -177,17 +177,17 @@ def trending_scores(events: DataFrame, reference_time: str, half_life_hours: flo
             .groupBy("post_id").agg(F.sum(weight).alias("score")))
 
 
-def approx_distinct_viewers(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct viewing handles per post, from mergeable HLL sketches.
+def approx_distinct_viewers(events: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct viewing handles per post, from mergeable theta sketches.
 
-    The DataSketches HLL aggregate keeps small sets as exact coupon lists, so
-    small counts come back exact; with ``lg_config_k=14`` larger counts have
-    a relative standard error near 0.8%. Sketches are combined map-side, so
-    a post with very many viewers costs one fixed-size sketch per partition.
+    A theta sketch keeps up to ``2 ** lg_entries`` hashes, so counts below that are
+    those of distinct 64-bit hashes; larger ones have a relative standard error near
+    0.8%. Sketches are combined map-side, so a post with very many viewers costs one
+    sketch of bounded size per partition.
     """
     views = events.where((F.col("action") == "view") & F.col("user_handle").isNotNull())
     return (views.groupBy("post_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_handle", lg_config_k)).cast("double")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_handle", lg_entries)).cast("double")
                  .alias("viewers")))
 
 

@@ -16,13 +16,6 @@ from reelkit.functions.text import join_text
 from reelkit.operators.current import current_users
 from reelkit.sources.feed_api import POST_FEEDS
 
-# Fields dropped when flattening landed post records.
-DROPPED_POST_FIELDS = [
-    "slug", "identifier", "contract_address", "chain_id", "chart_url", "is_locked", "created_at",
-    "last_name", "bookmarked", "thumbnail_url", "gif_thumbnail_url", "picture_url", "base_token",
-    "first_name", "following", "post_summary",
-]
-
 FLAT_POST_COLUMNS = [
     "id", "feed", "page", "fetched_at", "title", "username", "video_link", "comment_count", "upvote_count",
     "view_count", "exit_count", "rating_count", "average_rating", "share_count", "upvoted",

@@ -20,7 +20,7 @@ from reelkit.operators.current import latest_by, post_order, user_order
 def fingerprint(df: DataFrame) -> Column:
     """A 256-bit digest of a whole row (nulls and NaN included) to count distinct versions."""
     return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                       {"ignoreNullFields": "false"}), 256)
+                       {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 POST_STATE_COLUMNS = ["fetched_at", "feed", "title", "username", "view_count", "comment_count", "upvote_count",

@@ -48,7 +48,9 @@ def literal_to_json(text: str | None) -> str | None:
     if not isinstance(value, dict) or not _plain_value(value):
         return None
     try:
-        return json.dumps(_finite(value), ensure_ascii=False, allow_nan=False)
+        text = json.dumps(_finite(value), ensure_ascii=False, allow_nan=False)
+        text.encode("utf-8")  # half of a surrogate pair is no text
+        return text
     except (TypeError, ValueError):
         return None
 

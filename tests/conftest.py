@@ -6,6 +6,10 @@ import pytest
 from reelkit.session import build_session
 
 
+# The jobs must not depend on the settings that build_session recommends.
+SPARK_DEFAULTS = {"spark.sql.execution.arrow.pyspark.enabled": "false"}
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -14,7 +18,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="reelkit-tests-")
     session = build_session("local[8]", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"),
-                            extra_conf={"spark.driver.memory": "8g"})
+                            extra_conf={"spark.driver.memory": "8g", **SPARK_DEFAULTS})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
