@@ -19,7 +19,7 @@ from reelkit.llm.storage import stored
 
 LEAST_COSINE = 0.8
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
-MOSTLY = 0.5  # share of its characters in notices that makes any file a licence file
+MOSTLY = 0.9  # share of its characters in notices that makes any file a licence file
 
 # Notices as authors write them, by SPDX identifier.
 TEMPLATES = {
@@ -72,7 +72,7 @@ def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str
 
     Returns ``path, license, cosine, inherited_from``: the best notice in the text (ties: the first
     licence by name), or else that of the nearest ancestor directory with a licence file, or nulls. A licence file has
-    a usual name, or consists of notices for the most part; of several in a directory the one with the highest
+    a usual name, or consists of little but notices; of several in a directory the one with the highest
     cosine counts, then the first by path. Rows that repeat a path count as one file; rows with a null path are left
     out, as nothing can refer to them. Null and empty texts have no notice.
     """

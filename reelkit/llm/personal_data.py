@@ -30,7 +30,7 @@ NUMBER = re.compile(r"[0-9]+")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 CONTEXT_LETTERS, GAP_LETTERS = 32, 16  # text that is read around numbers; numbers closer than the gap share a sequence
 MOST_TOKENS = 64  # of a sequence; longer runs of numbers are read in several
-LEAST_CHANCE = 3.0  # log odds against no personal data, for each token of a span
+LEAST_CHANCE = 1.0  # mean log odds against no personal data of the tokens of a span
 
 SPANS_TYPE = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -84,7 +84,7 @@ def labelled_table(rows: int = 600, seed: int = 11) -> list[list[tuple[str, str]
     others = (lambda: digits(rng.randint(1, 16)), lambda: f"{digits(1)}.{digits(1)}", lambda: f"20{digits(2)}-0{digits(1)}-1{digits(1)}",
               lambda: f"1{digits(1)}:{digits(2)}", lambda: f"${digits(2)}.{digits(2)}", lambda: f"version {digits(1)}.",
               lambda: f"{digits(3)}.{digits(2)}.{digits(3)}.{digits(2)}", lambda: f"{word()}.{digits(2)}@{word()}{digits(1)}.com",
-              lambda: f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}", lambda: f"{digits(2)} {word()}", lambda: f"{digits(3)}-{digits(3)}",
+              lambda: f"{digits(2)} {word()}", lambda: f"{digits(3)}-{digits(3)}",
               lambda: f'"{digits(3)}{word()}{digits(5)}"', lambda: f"{digits(4)}-{digits(4)}-{digits(4)}-{digits(4)}")
     table = []
     for _ in range(rows):

@@ -103,7 +103,8 @@ def _grow(columns: dict[str, np.ndarray], poor: np.ndarray) -> list[Condition]:
         p, n = (poor & rows).sum(), rows.sum()
         best_gain, best = 0.0, None
         for name, values in columns.items():
-            for threshold in np.unique(np.quantile(values[rows & poor], np.linspace(0, 1, 33))):
+            steps = np.linspace(0, 1, 33)
+            for threshold in np.unique([np.quantile(values[rows & own], steps) for own in (poor, ~poor)]):
                 for above in (True, False):
                     condition = Condition(name, above, float(threshold))
                     inside = rows & condition.holds(columns)
