@@ -60,7 +60,7 @@ def _emails(text: str) -> Iterator[tuple[str, int, int]]:
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Emails, IPv4 addresses, payment cards and international phone numbers, by kind and start."""
     spans = list(_emails(text))
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(part := p.lstrip("0")) <= 3 and int(part or 0) <= 255 for p in m.groups())]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and passes_luhn(digits):
             spans.append(("card", *m.span()))

@@ -46,6 +46,11 @@ def test_redaction_and_odd_rows(spark):
     assert secret_scan.find_secrets(documents(spark, [])).isEmpty()
 
 
+def test_addresses_with_very_many_leading_zeros():
+    text = "0" * 5000 + "1.2.3.4 and " + "0" * 5000 + "999.2.3.4"
+    assert personal_data.pattern_spans(text) == [("ip", 0, 5007)]
+
+
 def test_personal_patterns():
     for text in random_texts("a1@@.. -_é"):
         spans = personal_data.pattern_spans(text)
