@@ -12,7 +12,7 @@ from collections import Counter
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkit.llm.storage import stored
@@ -66,6 +66,19 @@ def anchor_words(rows: list[tuple[str, int, str, float]], least_cosine: float) -
     return sorted(anchors)
 
 
+def may_reach(words: Column, idf: dict[str, float], weights: Column, unknown: float, least_cosine: float) -> Column:
+    """Whether a sentence's share of template words allows the cosine with any template.
+
+    By the Cauchy-Schwarz inequality no cosine exceeds the length of that part of the vector over the whole;
+    every other word adds at least ``unknown`` squared to the latter.
+    """
+    own = F.filter(words, lambda word: word.isin(*idf))
+    times = lambda word: F.size(F.filter(own, lambda other: other == word))
+    part = F.aggregate(F.array_distinct(own), F.lit(0.0), lambda total, word: total + F.pow(times(word) * weights[word], F.lit(2.0)))
+    others = F.size(F.array_distinct(words)) - F.size(F.array_distinct(own))
+    return part * (1 - least_cosine ** 2 + 1e-9) >= least_cosine ** 2 * unknown ** 2 * others
+
+
 def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str = "text",
                   templates: dict[str, list[str]] | None = None, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """The licence of every file of ``files``, one row for each of its paths.
@@ -87,10 +100,16 @@ def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str
     anchors = anchor_words(rows, least_cosine)
     anchored = lambda text: reduce(or_, [F.contains(text, F.lit(word)) for word in anchors])
     named = files.select(F.col(path_column).alias("path"), F.lower(F.col(text_column)).alias("text")).where("path is not null")
-    sentences = (named.where(anchored(F.col("text"))).select("path", F.length("text").alias("length"),
-                              F.posexplode(F.filter(F.split("text", r"\n|[.!?;] "), anchored)).alias("at", "sentence")))
+    words_of = lambda sentence: F.regexp_extract_all(sentence, F.lit(WORD), F.lit(0))
+    # Arrays of one element make Spark split and test every text once only.
+    notable = lambda sentence: anchored(sentence) & F.exists(
+        F.array(words_of(sentence)), lambda words: may_reach(words, idf, known, unknown, least_cosine))
+    sentences = (named.where(anchored(F.col("text")))
+                 .select("path", F.length("text").alias("length"),
+                         F.explode(F.array(F.filter(F.split("text", r"\n|[.!?;] "), notable))).alias("sentences"))
+                 .select("path", "length", F.posexplode("sentences").alias("at", "sentence")))
     words = (sentences.select("path", "length", "at", F.length("sentence").alias("part"),
-                              F.explode(F.regexp_extract_all("sentence", F.lit(WORD), F.lit(0))).alias("word"))
+                              F.explode(words_of(F.col("sentence"))).alias("word"))
              .groupBy("path", "length", "at", "part", "word").agg(F.count("*").alias("n")))
     weighed = words.withColumn("x", F.col("n") * F.coalesce(known[F.col("word")], F.lit(unknown)))
     norms = weighed.groupBy("path", "length", "at", "part").agg(
