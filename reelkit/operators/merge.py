@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.text import join_text
 from reelkit.operators.current import current_users
+from reelkit.operators.relational import drop_columns, flatten_structs, join_with_suffixes
 from reelkit.sources.feed_api import POST_FEEDS
 
 FLAT_POST_COLUMNS = [
@@ -97,6 +98,29 @@ def build_merged_table(post_records: DataFrame, user_records: DataFrame, multipl
     return attach_users(merged_posts, users, post_key, user_key)
 
 
+EXPORT_FILES = {"view.csv": "view", "liked.csv": "like", "inspire.csv": "inspire", "rating.csv": "rating"}
+EXPORT_USER_FILE = "get_all.csv"
+EXPORT_USER_FIELDS = ["id", "first_name", "bio", "role", "share_count", "follower_count", "following_count"]
+
+
+def merge_exports(records: DataFrame) -> DataFrame:
+    """The merged table of old export records: distinct post tuples with file flags, paired with distinct users.
+
+    Users pair with the posts of the same id, null with null; every matching pair gives a row, and
+    unmatched rows of both sides stay.
+    """
+    is_user = F.col("source_file") == EXPORT_USER_FILE
+    feed = F.create_map(*[F.lit(x) for pair in EXPORT_FILES.items() for x in pair])[F.col("source_file")]
+    flat = drop_columns(flatten_structs(records.where(~is_user).withColumn("feed", feed)),
+                        ["row_id", "source_file", "first_name", "bio", "role", "follower_count", "following_count"])
+    users = records.where(is_user).select(*EXPORT_USER_FIELDS).distinct()
+    merged = join_with_suffixes(merge_feeds(flat), users, ["id"], "full", ("_post", "_user"), null_safe=True)
+    columns = [c for c in MERGED_COLUMNS if c != "is_verified"]
+    columns.insert(columns.index("bio"), "first_name")
+    flags = [f"in_{f}" for f in POST_FEEDS]
+    return merged.select(*columns).fillna(False, subset=flags)
+
+
 def engagement_score(comment="comment_count", upvote="upvote_count", view="view_count",
                      share="share_count_user"):
     """comments + upvotes + views + shares, each null counted as 0, as double."""

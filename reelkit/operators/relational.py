@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +42,11 @@ def drop_columns(df: DataFrame, names: list[str], strict: bool = False) -> DataF
 
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                       suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Equi-join on ``on``; other columns present on both sides get the suffixes."""
+                       suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = False) -> DataFrame:
+    """Equi-join on ``on``; other columns present on both sides get the suffixes.
+
+    With ``null_safe`` null keys match each other.
+    """
     clash = (set(left.columns) & set(right.columns)) - set(on)
     lx, ry = suffixes
     new_left = [f"{c}{lx}" if c in clash else c for c in left.columns]
@@ -48,7 +54,13 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: st
     overlap = (set(new_left) & set(new_right)) - set(on)
     if overlap:
         raise ValueError(f"suffixed names clash: {sorted(overlap)}")
-    return left.toDF(*new_left).join(right.toDF(*new_right), on, how)
+    left, right = left.toDF(*new_left), right.toDF(*new_right)
+    if not null_safe:
+        return left.join(right, on, how)
+    right = right.withColumnsRenamed({c: f"_right_{c}" for c in on})
+    same = reduce(and_, [left[c].eqNullSafe(right[f"_right_{c}"]) for c in on])
+    keys = [F.coalesce(c, f"_right_{c}").alias(c) for c in on]
+    return left.join(right, same, how).select(*keys, *[c for c in new_left + new_right if c not in on])
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

@@ -56,6 +56,19 @@ def decode_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return good.unionByName(bad)
 
 
+def merge_legacy_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged table straight from the old CSV exports; rows that do not decode are written aside with their payload."""
+    out = work_dir(spark, "legacy_merge")
+    records = legacy_exports.loose_records(legacy_exports.decode_payloads(read_table(spark, folder, "legacy_rows")))
+    # Written once, as every reader of the records would decode the payloads again.
+    records.write.parquet(f"{out}/records")
+    records = spark.read.schema(records.schema).parquet(f"{out}/records")
+    records.where("NOT decoded").select("row_id", "source_file", "payload").write.parquet(f"{out}/quarantine")
+    merged = mg.merge_exports(records.where("decoded").drop("decoded", "payload"))
+    merged.write.parquet(f"{out}/merged")
+    return spark.read.schema(merged.schema).parquet(f"{out}/merged")
+
+
 def flatten_post_records(spark: SparkSession, folder: str) -> DataFrame:
     """Landed post records in the merge shape."""
     return mg.flatten_post_records(read_table(spark, folder, "post_records"))

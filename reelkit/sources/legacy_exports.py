@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelkit.functions.scalars import coerce_numeric
 from reelkit.sources.feed_api import POST_RECORD_FIELDS, USER_RECORD_FIELDS
 from reelkit.udf_shipping import ship_by_value
 
@@ -115,6 +116,38 @@ def decoded_records(decoded: DataFrame) -> DataFrame:
     return good.select(*envelope, *fields)
 
 
+def number_field(record, name: str):
+    """A field as double: JSON numbers, and text that spells a decimal number; anything else is null."""
+    raw = F.try_variant_get(record, f"$.{name}", "variant")
+    kind = F.schema_of_variant(raw)
+    return (F.when(kind == "STRING", coerce_numeric(F.try_variant_get(raw, "$", "string")))
+            .when(kind != "BOOLEAN", F.try_variant_get(raw, "$", "double")))
+
+
+def integer_id(record, path: str):
+    raw = F.try_variant_get(record, path, "variant")
+    return F.when(F.schema_of_variant(raw) == "BIGINT", F.try_variant_get(raw, "$", "bigint"))
+
+
+def loose_records(decoded: DataFrame) -> DataFrame:
+    """Every row with the fields that merging needs, counters as numbers however they were written."""
+    rec = F.col("record")
+    texts = ["title", "username", "video_link", "first_name", "bio", "role"]
+    counters = ["comment_count", "upvote_count", "view_count", "exit_count", "rating_count", "average_rating",
+                "share_count", "follower_count", "following_count"]
+    category = F.struct(integer_id(rec, "$.category.id").alias("id"), _get_nested(rec, "category.name").alias("name"),
+                        number_field(rec, "category.count").alias("count"),
+                        _get_nested(rec, "category.description").alias("description"))
+    return decoded.select("row_id", "source_file", "decoded", F.when(~F.col("decoded"), F.col("payload")).alias("payload"),
+                          integer_id(rec, "$.id").alias("id"), *[_get(rec, c, "string").alias(c) for c in texts],
+                          *[number_field(rec, c).alias(c) for c in counters],
+                          _get(rec, "upvoted", "boolean").alias("upvoted"), category.alias("category"))
+
+
+def _get_nested(record, path: str):
+    return F.try_variant_get(record, f"$.{path}", "string")
+
+
 def quarantined(decoded: DataFrame) -> DataFrame:
     """Rows that did not decode, with their raw payload."""
     return decoded.where(~F.col("decoded")).select("row_id", "source_file", "status", "message", "page",
