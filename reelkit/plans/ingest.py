@@ -99,11 +99,23 @@ EXPORT_COLUMNS = ["id", "title", "username", "video_link", "view_count", "averag
 
 
 def merged_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the merged table as header CSV and return the files read back."""
+    """Write the merged table as header CSV and return the files read back, which must hold the same rows."""
     merged = merged_table(spark, folder)
     out = f"{work_dir(spark, 'merged_csv')}/csv"
     write_csv(merged, out)
-    return read_csv(spark, out, merged.schema).select(*EXPORT_COLUMNS)
+    exported = read_csv(spark, out, merged.schema)
+    if _digest(exported) != _digest(merged):
+        raise ValueError(f"the files in {out} do not read back as the merged rows")
+    return exported.select(*EXPORT_COLUMNS)
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes, equal for equal rows in any order.
+
+    Nulls are hashed as flags too, as the row hash skips them.
+    """
+    nulls = F.array(*[F.col(c).isNull() for c in rows.columns])
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(nulls, *rows.columns).cast("decimal(38,0)"))).first())
 
 
 PAGE_REJECTS_SQL = """

@@ -3,24 +3,17 @@
 A page response is accepted when its HTTP status is 200, its body is one
 complete JSON object whose ``status`` is ``'success'``, and it holds an array
 named ``posts`` (post feeds) or ``users`` (the user feed). Bodies are parsed
-once into Spark's VARIANT type on the JVM; a vectorised Python check only
-confirms that nothing but white space follows the first JSON value, which
-the VARIANT parser does not verify.
+once into Spark's VARIANT type; a second check confirms that nothing but white
+space follows the first JSON value, which the VARIANT parser does not verify.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelkit.session import path_exists
-from reelkit.udf_shipping import ship_by_value
-
-ship_by_value(__name__)
 
 POST_FEEDS = ("view", "like", "inspire", "rating")
 USER_FEED = "users"
@@ -51,21 +44,16 @@ USER_RECORD_FIELDS = [
     ("latitude", "string"), ("longitude", "string"), ("isVerified", "boolean"),
 ]
 
-def _one_json_value(text: str | None) -> bool:
-    if text is None:
-        return False
-    body = text.lstrip()
-    try:
-        _, end = json.JSONDecoder().raw_decode(body)
-    except ValueError:
-        return False
-    return body[end:].strip() == ""
 
+def is_complete_json(body: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing but white space around it.
 
-@F.pandas_udf(T.BooleanType())
-def is_complete_json(body: pd.Series) -> pd.Series:
-    """True when the text is exactly one JSON value (white space around it allowed)."""
-    return pd.Series([_one_json_value(b) for b in body], dtype=bool)
+    As the only element of an array it must give a length of one, and of two with another element after it: the
+    length counts elements up to the first closing bracket, so text that closes the array early gives one number twice.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def _list_name(feed: Column) -> Column:

@@ -37,3 +37,13 @@ def test_page_ranges():
                              "last_page.users": "3"})
     ranges = [(p.feed, p.first, p.last) for p in reader.partitions()]
     assert ranges == [("view", 1, 4), ("view", 5, 8), ("view", 9, 10), ("users", 1, 3)]
+
+
+def test_only_complete_json_bodies_pass(spark):
+    from reelkit.sources.feed_api import is_complete_json
+
+    # Bodies damaged on purpose.
+    whole = ['{"a": [1, "]"]}', ' {} \n', '{"é": "\\u00e9,0]"}']
+    broken = ['{"a": 1} x', '{"a": 1}, {}', '{"a": 1}] x', '{"a": 1}, 1] x', '{"a": 1},', '{"a": 1', '', None]
+    rows = spark.createDataFrame([(b, b in whole) for b in whole + broken], "body string, want boolean")
+    assert [r.body for r in rows.where(is_complete_json(rows.body) != rows.want).collect()] == []
