@@ -5,6 +5,7 @@ An upsert writes the merged state of batch ``n`` to ``<table>/version=<n>``
 reads its base from the highest version below ``n``. A version counts once
 Spark has written its ``_SUCCESS`` marker. Merges are written so that
 merging a batch twice gives the same state, which makes replays harmless.
+Superseded versions are kept, so that frames which read them stay usable.
 """
 
 from __future__ import annotations
@@ -32,6 +33,24 @@ def read_version(spark: SparkSession, table: str, below: int | None = None) -> D
     return spark.read.parquet(f"{table}/version={versions[-1]}")
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the last committed version."""
+    return max(committed_versions(spark, table), default=-1) + 1
+
+
+def new_version(spark: SparkSession, table: str) -> str:
+    """The folder for a version after all that were begun, committed or not."""
+    begun = [int(name.split("=", 1)[1]) for name in list_children(spark, table) if name.startswith("version=")]
+    return f"{table}/version={max(begun, default=-1) + 1}"
+
+
+def replace(table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the new current snapshot of ``table`` and read them back."""
+    path = new_version(rows.sparkSession, table)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def upsert(spark: SparkSession, table: str, batch_id: int, batch: DataFrame,
            merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
     """Merge ``batch`` into the snapshot before ``batch_id`` and write version ``batch_id``."""

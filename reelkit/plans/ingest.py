@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.operators import keyed_table as kt
 from reelkit.operators import merge as mg
-from reelkit.session import work_dir
+from reelkit.session import lasting_dir
 from reelkit.sources import feed_api, legacy_exports
-from reelkit.sources.csv_files import read_csv, write_csv
+from reelkit.sources.csv_files import missing_as_null, read_csv, write_csv
 from reelkit.sources.tables import read_table
 
 LANDED_COLUMNS = ["request_id", "feed", "page", "position", "id", "username", "title"]
@@ -19,9 +20,10 @@ def ingest_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Records go to a Parquet table partitioned by feed (all fields kept,
     declared schema), rejected pages to a table of their own with the
-    reason; the rows come back from the landed tables.
+    reason; the rows come back from the landed tables. A later run over the
+    same folder only lands requests that are new.
     """
-    out = work_dir(spark, "feed_pages")
+    out = lasting_dir(spark, "feed_pages", folder)
     paths = feed_api.land_feed_pages(spark, read_table(spark, folder, "feed_pages"), out)
     # Declared schemas: a feed without accepted pages leaves no files to infer from.
     posts = spark.read.schema(feed_api.landed_schema(feed_api.POST_RECORD_FIELDS, partitioned=True)).parquet(
@@ -44,7 +46,7 @@ def feed_page_summary(spark: SparkSession, folder: str) -> DataFrame:
 def decode_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the literal-text records of the old CSV exports, flagging rows that do not decode."""
     rows = read_table(spark, folder, "legacy_rows")
-    paths = legacy_exports.land_legacy_rows(rows, work_dir(spark, "legacy_rows"))
+    paths = legacy_exports.land_legacy_rows(rows, lasting_dir(spark, "legacy_rows", folder))
     # The result comes from the landed tables: every payload is decoded once.
     records_schema = legacy_exports.decoded_records(legacy_exports.decode_payloads(rows)).schema
     good = spark.read.schema(records_schema).parquet(paths["records"]).select(
@@ -58,15 +60,24 @@ def decode_legacy_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_legacy_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table straight from the old CSV exports; rows that do not decode are written aside with their payload."""
-    out = work_dir(spark, "legacy_merge")
+    out = lasting_dir(spark, "legacy_merge", folder)
     records = legacy_exports.loose_records(legacy_exports.decode_payloads(read_table(spark, folder, "legacy_rows")))
     # Written once, as every reader of the records would decode the payloads again.
-    records.write.parquet(f"{out}/records")
-    records = spark.read.schema(records.schema).parquet(f"{out}/records")
-    records.where("NOT decoded").select("row_id", "source_file", "payload").write.parquet(f"{out}/quarantine")
-    merged = mg.merge_exports(records.where("decoded").drop("decoded", "payload"))
-    merged.write.parquet(f"{out}/merged")
-    return spark.read.schema(merged.schema).parquet(f"{out}/merged")
+    records = kt.replace(f"{out}/records", records)
+    kt.replace(f"{out}/quarantine", records.where("NOT decoded").select("row_id", "source_file", "payload"))
+    return kt.replace(f"{out}/merged", mg.merge_exports(records.where("decoded").drop("decoded", "payload")))
+
+
+def legacy_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement score and text summary of each merged row of the old exports.
+
+    The merged table passes through header CSV files, where texts that spell a missing value count as missing.
+    """
+    merged = merge_legacy_exports(spark, folder)
+    out = lasting_dir(spark, "legacy_features", folder)
+    files = kt.new_version(spark, f"{out}/csv")
+    write_csv(merged, files)
+    return kt.replace(f"{out}/features", mg.prepare_features(missing_as_null(read_csv(spark, files, merged.schema))))
 
 
 def flatten_post_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,18 +92,14 @@ def merged_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_merged_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the four feeds and attach users; the snapshot is written as Parquet and read back."""
-    out = work_dir(spark, "merged")
-    merged_table(spark, folder).write.mode("overwrite").parquet(f"{out}/merged")
-    return spark.read.parquet(f"{out}/merged")
+    """Merge the four feeds and attach users; the result becomes the current Parquet snapshot and is read back."""
+    return kt.replace(f"{lasting_dir(spark, 'merged', folder)}/merged", merged_table(spark, folder))
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement score and text summary of every merged row, written next to the merged table."""
-    out = work_dir(spark, "merged")
-    merged_table(spark, folder).write.mode("overwrite").parquet(f"{out}/merged")
-    mg.prepare_features(spark.read.parquet(f"{out}/merged")).write.mode("overwrite").parquet(f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    merged = build_merged_table(spark, folder)
+    return kt.replace(f"{lasting_dir(spark, 'merged', folder)}/features", mg.prepare_features(merged))
 
 
 EXPORT_COLUMNS = ["id", "title", "username", "video_link", "view_count", "average_rating", "category_name", "bio"]
@@ -101,7 +108,7 @@ EXPORT_COLUMNS = ["id", "title", "username", "video_link", "view_count", "averag
 def merged_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the merged table as header CSV and return the files read back, which must hold the same rows."""
     merged = merged_table(spark, folder)
-    out = f"{work_dir(spark, 'merged_csv')}/csv"
+    out = kt.new_version(spark, f"{lasting_dir(spark, 'merged', folder)}/csv")
     write_csv(merged, out)
     exported = read_csv(spark, out, merged.schema)
     if _digest(exported) != _digest(merged):

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.functions.time import parse_created_text
+from reelkit.operators import keyed_table as kt
 from reelkit.operators import profile as prof
 from reelkit.operators.merge import build_merged_table
 from reelkit.operators.ranking import top_k
 from reelkit.plans.common import posts_now, with_current
-from reelkit.session import work_dir
+from reelkit.session import lasting_dir
 from reelkit.sources.tables import read_table
 
 COUNTERS = ["comment_count", "upvote_count", "view_count", "exit_count", "rating_count", "share_count",
@@ -107,34 +108,29 @@ def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.withColumn("parsed", F.col("created_ts").isNotNull())
 
 
-def _set_aside(spark: SparkSession, passing: DataFrame, failing: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+def _set_aside(passing: DataFrame, failing: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write passing rows and, with their reasons, failing rows to tables of their own; both read back."""
-    out = work_dir(spark, job)
-    tables = []
-    for name, rows in (("accepted", passing), ("quarantine", failing)):
-        rows.write.parquet(f"{out}/{name}")
-        tables.append(spark.read.schema(rows.schema).parquet(f"{out}/{name}"))
-    return tables[0], tables[1]
+    return kt.replace(f"{out}/accepted", passing), kt.replace(f"{out}/quarantine", failing)
 
 
 def accepted_post_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(post records fit for the merge, quarantined ones with reasons), both written first."""
     passing, failing = prof.split_by_checks(read_table(spark, folder, "post_records"), prof.post_record_checks())
-    return _set_aside(spark, passing, failing, "post_validation")
+    return _set_aside(passing, failing, lasting_dir(spark, "post_validation", folder))
 
 
 def validate_post_records(spark: SparkSession, folder: str) -> DataFrame:
     """Landed post records failing a basic rule, with the names of the failed rules; the others are merged and written."""
     accepted, failing = accepted_post_records(spark, folder)
     merged = build_merged_table(accepted, read_table(spark, folder, "user_records"))
-    merged.write.parquet(f"{work_dir(spark, 'validated_merge')}/merged")
+    kt.replace(f"{lasting_dir(spark, 'post_validation', folder)}/merged", merged)
     return failing.select("id", "feed", "fetched_at", "reasons")
 
 
 def user_record_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Landed user records with malformed fields, with the names of the failed rules."""
     passing, failing = prof.split_by_checks(read_table(spark, folder, "user_records"), prof.user_record_checks())
-    _, failing = _set_aside(spark, passing, failing, "user_validation")
+    _, failing = _set_aside(passing, failing, lasting_dir(spark, "user_validation", folder))
     return failing.select("id", "fetched_at", "reasons")
 
 

@@ -3,7 +3,8 @@
 The input tables are replayed as batches (by month of landing or arrival);
 each batch is merged into a versioned keyed table, and the job returns the
 table after the last batch. The merges do not depend on batch order, and a
-replayed batch changes nothing.
+replayed batch changes nothing. The tables last: a later run over the same
+folder merges its rows, in one batch, into what is there.
 """
 
 from __future__ import annotations
@@ -13,23 +14,36 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import keyed_table as kt
 from reelkit.operators import upserts as up
-from reelkit.session import work_dir
+from reelkit.session import lasting_dir
 from reelkit.sources.tables import read_table
 
 
 def month_batches(df: DataFrame, ts_col: str) -> list[tuple[int, DataFrame]]:
-    """Split a table into batches by calendar month of ``ts_col`` (UTC), in month order.
+    """Split a table into batches by calendar month of ``ts_col``, in month order.
 
-    The distinct months are collected to the driver; there are a handful per
-    year of data.
+    The distinct months are collected to the driver; there are a dozen per
+    year of data. Each batch is a range of timestamps, which Parquet scans can
+    skip files by.
     """
-    month = F.date_format(F.col(ts_col), "yyyyMM")
-    months = sorted(r[0] for r in df.select(month.alias("m")).where(F.col("m").isNotNull()).distinct().collect())
-    if not months:
+    month = F.unix_seconds(F.date_trunc("month", ts_col))
+    months = sorted(r[0] for r in df.select(month.alias("m")).where("m IS NOT NULL").distinct().collect())
+    if len(months) < 2:
         return [(0, df)]
+    starts = [F.timestamp_seconds(F.lit(m)) for m in months]
+    at = F.col(ts_col)
     # Rows without a timestamp travel with the first batch.
-    first = (month == months[0]) | F.col(ts_col).isNull()
-    return [(0, df.where(first))] + [(i, df.where(month == m)) for i, m in enumerate(months) if i > 0]
+    return ([(0, df.where((at < starts[1]) | at.isNull()))]
+            + [(i, df.where((at >= starts[i]) & (at < starts[i + 1]))) for i in range(1, len(starts) - 1)]
+            + [(len(starts) - 1, df.where(at >= starts[-1]))])
+
+
+def due_batches(spark: SparkSession, table: str, df: DataFrame, ts_col: str) -> list[tuple[int, DataFrame]]:
+    """Monthly batches for a new table; for one with versions, all rows as the next batch.
+
+    ``table`` is the part that each batch writes last, so a batch that was broken off is numbered anew.
+    """
+    due = kt.next_batch(spark, table)
+    return [(due, df)] if due else month_batches(df, ts_col)
 
 
 def upsert_posts(spark: SparkSession, table: str, batch_id: int, records: DataFrame) -> None:
@@ -49,9 +63,9 @@ def read_current_posts(spark: SparkSession, table: str) -> DataFrame:
 
 def current_posts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed table of each post's latest landed version, built by merging monthly batches."""
-    table = work_dir(spark, "current_posts")
+    table = lasting_dir(spark, "current_posts", folder)
     records = read_table(spark, folder, "post_records")
-    for batch_id, batch in month_batches(records, "fetched_at"):
+    for batch_id, batch in due_batches(spark, f"{table}/prints", records, "fetched_at"):
         upsert_posts(spark, table, batch_id, batch)
     return read_current_posts(spark, table)
 
@@ -64,9 +78,9 @@ def upsert_users(spark: SparkSession, table: str, batch_id: int, records: DataFr
 
 def current_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed table of each user's latest landed record, built by merging monthly batches."""
-    table = work_dir(spark, "current_users")
+    table = lasting_dir(spark, "current_users", folder)
     records = read_table(spark, folder, "user_records")
-    for batch_id, batch in month_batches(records, "fetched_at"):
+    for batch_id, batch in due_batches(spark, f"{table}/prints", records, "fetched_at"):
         upsert_users(spark, table, batch_id, batch)
     users = kt.read_version(spark, f"{table}/users")
     prints = kt.read_version(spark, f"{table}/prints")
@@ -88,9 +102,9 @@ def upsert_daily(spark: SparkSession, table: str, batch_id: int, activity: DataF
 
 def daily_post_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Daily per-post engagement totals, merged batch by batch in order of arrival."""
-    table = work_dir(spark, "daily_post_stats")
+    table = lasting_dir(spark, "daily_post_stats", folder)
     activity = read_table(spark, folder, "post_activity")
-    for batch_id, batch in month_batches(activity, "received_at"):
+    for batch_id, batch in due_batches(spark, f"{table}/seen", activity, "received_at"):
         upsert_daily(spark, table, batch_id, batch)
     return kt.read_version(spark, f"{table}/daily").select("post_id", "day", *up.DAILY_COUNTS)
 

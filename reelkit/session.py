@@ -8,6 +8,7 @@ executors, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -71,6 +72,12 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/reelkit/{job}/{run}"
 
 
+def lasting_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The place of the tables that ``job`` keeps for one input folder, the same in every run."""
+    key = hashlib.sha256(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/reelkit/{job}/input-{key}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
     jvm = spark._jvm
@@ -102,8 +109,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     Used to key results derived from inputs, such as fitted models, so that
     they are reused only while the inputs are unchanged.
     """
-    import hashlib
-
     jvm = spark._jvm
     digest = hashlib.sha256()
     for path in sorted(paths):

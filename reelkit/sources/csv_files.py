@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 # already come back as null, and quoted empty fields must stay empty text.
 _NEVER = "\u0000"
 
+# Texts that data frame libraries read from CSV as missing values, besides empty text.
+MISSING_TEXTS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                 "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -43,3 +47,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV files written by :func:`write_csv` with a declared schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+
+
+def missing_as_null(df: DataFrame) -> DataFrame:
+    """Text columns with empty text and the exact spellings of :data:`MISSING_TEXTS` as null."""
+    texts = {f.name: F.when(~F.col(f"`{f.name}`").isin("", *MISSING_TEXTS), F.col(f"`{f.name}`"))
+             for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts)

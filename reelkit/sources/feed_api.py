@@ -151,7 +151,9 @@ def land_feed_pages(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict
     done = None
     for path in paths.values():
         if path_exists(spark, path):
-            ids = spark.read.parquet(path).select("request_id")
+            # Read without partition columns, as a table without rows has none yet.
+            ids = (spark.read.schema(pages.select("request_id").schema).option("recursiveFileLookup", "true")
+                   .parquet(path))
             done = ids if done is None else done.unionByName(ids)
     fresh = pages if done is None else pages.join(done.distinct(), "request_id", "left_anti")
     classified = classify_pages(fresh).cache()

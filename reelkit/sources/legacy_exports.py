@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelkit.functions.scalars import coerce_numeric
+from reelkit.operators import keyed_table as kt
 from reelkit.sources.feed_api import POST_RECORD_FIELDS, USER_RECORD_FIELDS
 from reelkit.udf_shipping import ship_by_value
 
@@ -155,12 +156,12 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 
 def land_legacy_rows(rows: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write decoded records and the quarantine of undecodable rows as Parquet."""
-    paths = {"records": f"{out_dir.rstrip('/')}/records", "quarantine": f"{out_dir.rstrip('/')}/quarantine"}
+    """Write decoded records and the quarantine of undecodable rows as the current snapshots below ``out_dir``."""
+    paths = {name: kt.new_version(rows.sparkSession, f"{out_dir.rstrip('/')}/{name}") for name in ("records", "quarantine")}
     decoded = decode_payloads(rows).cache()
     try:
-        decoded_records(decoded).write.mode("overwrite").partitionBy("source_file").parquet(paths["records"])
-        quarantined(decoded).write.mode("overwrite").parquet(paths["quarantine"])
+        decoded_records(decoded).write.partitionBy("source_file").parquet(paths["records"])
+        quarantined(decoded).write.parquet(paths["quarantine"])
     finally:
         decoded.unpersist()
     return paths

@@ -1,6 +1,6 @@
 """The merged table built from old CSV exports, on records made up for the test."""
 
-from reelkit.plans.ingest import merge_legacy_exports
+from reelkit.plans.ingest import legacy_features, merge_legacy_exports
 
 
 def test_exports_merge_into_one_table(spark, tmp_path):
@@ -26,3 +26,15 @@ def test_exports_merge_into_one_table(spark, tmp_path):
 def test_all_exports_merge(spark, sf0001):
     merged = merge_legacy_exports(spark, sf0001)
     assert merged.count() > 0 and dict(merged.dtypes)["view_count"] == "double"
+
+
+def test_features_of_exports_read_missing_spellings_as_missing(spark, tmp_path):
+    rows = [("view.csv", "{'id': 1, 'title': 'NA', 'username': 'null', 'view_count': '2', 'comment_count': -1, "
+                         "'category': {'name': 'a', 'description': 'b'}}"),
+            ("view.csv", "{'id': 2, 'title': ' NA', 'username': 'Null', 'upvote_count': 'many', 'category': {'name': ''}}"),
+            ("get_all.csv", "{'id': 2, 'bio': 'two\\nlines', 'share_count': 4}")]
+    spark.createDataFrame([(i, *row, "ok", None, 1, 10, 10) for i, row in enumerate(rows)],
+                          "row_id long, source_file string, payload string, status string, message string, page long, page_size long, "
+                          "max_page_size long").write.parquet(str(tmp_path / "legacy_rows.parquet"))
+    assert {tuple(r) for r in legacy_features(spark, str(tmp_path)).collect()} == {
+        (1, None, None, 1.0, "nan nan a b"), (2, "Null", " NA", 4.0, " NA two\nlines nan nan")}
