@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -66,17 +67,21 @@ def anchor_words(rows: list[tuple[str, int, str, float]], least_cosine: float) -
     return sorted(anchors)
 
 
-def may_reach(words: Column, idf: dict[str, float], weights: Column, unknown: float, least_cosine: float) -> Column:
-    """Whether a sentence's share of template words allows the cosine with any template.
+def may_reach(words: Column, rows: list[tuple[str, int, str, float]], least_cosine: float) -> Column:
+    """Whether the template words of a sentence are enough for the cosine with any template.
 
-    By the Cauchy-Schwarz inequality no cosine exceeds the length of that part of the vector over the whole;
-    every other word adds at least ``unknown`` squared to the latter.
+    By the Cauchy-Schwarz inequality the cosine is at most the length of the part of the template that the sentence
+    shares. So it takes as many shared words as the heaviest words of the template need to come to that length.
     """
-    own = F.filter(words, lambda word: word.isin(*idf))
-    times = lambda word: F.size(F.filter(own, lambda other: other == word))
-    part = F.aggregate(F.array_distinct(own), F.lit(0.0), lambda total, word: total + F.pow(times(word) * weights[word], F.lit(2.0)))
-    others = F.size(F.array_distinct(words)) - F.size(F.array_distinct(own))
-    return part * (1 - least_cosine ** 2 + 1e-9) >= least_cosine ** 2 * unknown ** 2 * others
+    templates: dict[int, list[tuple[float, str]]] = {}
+    for _, number, word, x in rows:
+        templates.setdefault(number, []).append((x * x, word))
+    needs = []
+    for own in templates.values():
+        lengths = accumulate(sorted((square for square, _ in own), reverse=True))
+        needs.append(1 + sum(length < least_cosine ** 2 - 1e-9 for length in lengths))
+    shared = [F.size(F.array_intersect(words, F.array(*[F.lit(word) for _, word in own]))) for own in templates.values()]
+    return (F.size(words) >= min(needs)) & reduce(or_, [n >= need for n, need in zip(shared, needs)])
 
 
 def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str = "text",
@@ -102,8 +107,9 @@ def scan_licenses(files: DataFrame, path_column: str = "path", text_column: str
     named = files.select(F.col(path_column).alias("path"), F.lower(F.col(text_column)).alias("text")).where("path is not null")
     words_of = lambda sentence: F.regexp_extract_all(sentence, F.lit(WORD), F.lit(0))
     # Arrays of one element make Spark split and test every text once only.
+    known_words = F.array(*[F.lit(word) for word in idf])
     notable = lambda sentence: anchored(sentence) & F.exists(
-        F.array(words_of(sentence)), lambda words: may_reach(words, idf, known, unknown, least_cosine))
+        F.array(F.array_intersect(words_of(sentence), known_words)), lambda words: may_reach(words, rows, least_cosine))
     sentences = (named.where(anchored(F.col("text")))
                  .select("path", F.length("text").alias("length"),
                          F.explode(F.array(F.filter(F.split("text", r"\n|[.!?;] "), notable))).alias("sentences"))
