@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.session import ensure_checkpoint_dir
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -24,29 +25,65 @@ def column_profile(df: DataFrame) -> DataFrame:
         "c.column_name", "c.data_type", "c.non_null", "rows")
 
 
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+
+
+def quartiles(values: DataFrame) -> DataFrame:
+    """Exact quartiles (linear interpolation) per ``column_name`` of the non-null values ``v``.
+
+    Equal values are counted, and the counts sorted into ranges of values that
+    each task ranks by itself; only the sums of the ranges are added up in one
+    place. The ranges are checkpointed, as a second sampling could cut them
+    elsewhere.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    counted = (values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+               .repartitionByRange("column_name", "v").withColumn("part", F.spark_partition_id()).checkpoint())
+    column = Window.partitionBy("column_name")
+    earlier = column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy("column_name", "part").agg(F.sum("n").alias("size")).select(
+        "column_name", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+        F.sum("size").over(column).alias("total"))
+    within = Window.partitionBy("column_name", "part").orderBy("v")
+    # One row per column and task: a bounded broadcast.
+    placed = (counted.join(F.broadcast(ranges), ["column_name", "part"])
+              .withColumn("end", F.col("before") + F.sum("n").over(within)))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position >= F.col("end") - F.col("n")) & (position < F.col("end")), F.col("v")))
+
+    found = placed.groupBy("column_name").agg(F.max("total").alias("total"), *[
+        F.struct(value_at(F.floor(p * (F.col("total") - 1))).alias("low"),
+                 value_at(F.ceil(p * (F.col("total") - 1))).alias("high")).alias(name) for name, p in QUARTILES.items()])
+
+    def between(name: str, p: float) -> Column:
+        low, high, position = F.col(f"{name}.low"), F.col(f"{name}.high"), p * (F.col("total") - 1)
+        part = position - F.floor(position)
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(name)
+
+    return found.select("column_name", *[between(name, p) for name, p in QUARTILES.items()])
+
+
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample stddev, min, quartiles (linear interpolation), max per column.
 
     Null and NaN are ignored. The columns are unpivoted into (name, value)
-    rows, so a single grouped aggregation with exact ``percentile`` serves
-    every column; its partial aggregates are value-count maps, merged per
-    column.
+    rows, so that one grouped aggregation serves every column, and one
+    ranking of their values gives the quartiles.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns]))
         .alias("kv")).select("kv.column_name", "kv.v")
     valid = long.where(F.col("v").isNotNull() & ~F.isnan("v"))
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     stats = valid.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"))
+        F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), F.max("v").alias("max"))
     names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
     every = df.sparkSession.range(1).select(names)
-    return (every.join(stats, "column_name", "left")
+    return (every.join(stats, "column_name", "left").join(quartiles(valid), "column_name", "left")
             .select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), "mean",
                     F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"), "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
-                    "max"))
+                    *QUARTILES, "max"))
 
 
 def key_profile(df: DataFrame, table: str, column: str) -> DataFrame:

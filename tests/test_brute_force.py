@@ -3,8 +3,11 @@
 import ast
 import json
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 
+from reelkit.operators.profile import describe_numeric
 from reelkit.plans import ingest
 
 
@@ -69,3 +72,14 @@ def test_ingest_feed_pages_matches_python(spark, odd):
     rows = pq.read_table(f"{odd}/feed_pages.parquet").to_pylist()
     want = sorted(rec for row in rows for rec in _page_records(row))
     assert got == want
+
+
+def test_quartiles_equal_those_of_sorted_values(spark):
+    rng = np.random.default_rng(5)
+    columns = {"spread": rng.normal(size=2001) * 1e6, "tied": rng.integers(0, 4, 2001).astype(float),
+               "hot": np.where(rng.random(2001) < 0.8, 7.0, rng.random(2001)), "few": np.array([3.0, 1.0] + [np.nan] * 1999)}
+    df = spark.createDataFrame(pd.DataFrame(columns)).repartition(7)
+    found = {r.column_name: r for r in describe_numeric(df, list(columns)).collect()}
+    for name, values in columns.items():
+        expected = np.nanpercentile(values, [25, 50, 75])
+        assert np.allclose([found[name].q25, found[name].median, found[name].q75], expected, rtol=1e-12, atol=0)
