@@ -67,11 +67,15 @@ def flag_known(requests: DataFrame, known: DataFrame) -> DataFrame:
 
     The membership test is a left outer join to the distinct handle set,
     which has at most one row per handle, so request rows are not multiplied.
+    Requests without a handle are never known and stay out of the join, where
+    they would all meet in one task.
     """
     req = requests.withColumn("normalized_username", normalize_handle(F.col("username")))
+    has_handle = F.coalesce(F.col("normalized_username") != "", F.lit(False))
     marks = known.select(F.col("user_handle").alias("normalized_username"), F.lit(True).alias("_k"))
-    joined = req.join(marks, "normalized_username", "left")
-    return joined.withColumn("is_known", F.coalesce(F.col("_k"), F.lit(False))).drop("_k")
+    joined = req.where(has_handle).join(marks, "normalized_username", "left")
+    flagged = joined.withColumn("is_known", F.coalesce(F.col("_k"), F.lit(False))).drop("_k")
+    return flagged.unionByName(req.where(~has_handle).withColumn("is_known", F.lit(False)))
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
