@@ -76,3 +76,27 @@ def test_licenses(spark):
                      "d/code.py": (None, None), "d/e/COPYING.txt": ("Apache-2.0", None), "d/e/f.py": ("Apache-2.0", "d/e/COPYING.txt"),
                      "top.py": (None, None)}
     assert scan_licenses(files.limit(0)).isEmpty()
+
+
+def test_licenses_across_lines_and_in_license_files(spark):
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    texts = {
+        "GPL-3.0": [header.format(3), header.format(3).replace("\n#", ""), "This work is licensed under the GNU General\nPublic License, version 3",
+                    "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc."],
+        "GPL-2.0": [header.format(2)],
+        "LGPL-3.0": [header.format(3).replace("General", "Lesser General")],
+        "Apache-2.0": ["x = 1\n# Licensed under the Apache\n# License, Version 2.0 (the License);\ny = 2"],
+        "MIT": ["MIT License\n\nCopyright (c) 2020 A", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+                "and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use"],
+        "BSD-3-Clause": ["Copyright (c) 2020 A. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+                         "modification, are permitted provided that the following conditions are met:"],
+        None: ["We compared the MIT License with others, and some rights are reserved for later.", "mit\nMit mit"],
+    }
+    rows = [(f"{name}{i}/a", text, name) for name, own in texts.items() for i, text in enumerate(own)]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string, want string")).collect()}
+    assert found == {path: name for path, _, name in rows}
+    below = spark.createDataFrame([("a/LICENSE", texts["GPL-3.0"][3]), ("a/b/c.py", "x = 1")], "path string, text string")
+    assert {r.license for r in scan_licenses(below).collect()} == {"GPL-3.0"}
