@@ -28,13 +28,15 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9]+")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
-CONTEXT_LETTERS, GAP_LETTERS = 32, 16  # text that is read around numbers; numbers closer than the gap share a sequence
-MOST_TOKENS = 64  # of a sequence; longer runs of numbers are read in several
+TOKENS_AROUND = 12  # that are read on each side of numbers, enough for long street names; closer numbers share a run
+CONTEXT_LETTERS = 96  # in which the tokens before a number are looked for
+PART_TOKENS, SHARED_TOKENS = 64, 0  # longer runs are read in parts
 LEAST_CHANCE = 1.0  # mean log odds against no personal data of the tokens of a span
 
 SPANS_TYPE = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 TAGS = ("other", *KINDS[4:])
+STREETS = ("Street", "Road", "Avenue", "Lane", "Boulevard", "Drive")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -73,13 +75,14 @@ def labelled_table(rows: int = 600, seed: int = 11) -> list[list[tuple[str, str]
     rng = random.Random(seed)
     digits = lambda n: "".join(rng.choices("0123456789", k=n))
     word = lambda: "".join(rng.choice(("an", "er", "ti", "on", "sh", "ré", "in", "lo", "ka", "mu")) for _ in range(rng.randint(1, 4)))
+    names = lambda n: " ".join(word().capitalize() for _ in range(n))
     upper = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=n))
     values = {
         "phone_like": lambda: rng.choice((f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}",
                                           f"0{digits(2)} {digits(3)} {digits(4)}", f"0{digits(2)}/{digits(7)}")),
         "identity": lambda: f"{digits(3)}-{digits(2)}-{digits(4)}",
         "account": lambda: f"{upper(2)}{digits(2)} " + " ".join(digits(4) for _ in range(rng.randint(4, 5))),
-        "address": lambda: f"{digits(rng.randint(1, 3))} {word().capitalize()} {rng.choice(('Street', 'Road', 'Avenue', 'Lane'))}",
+        "address": lambda: f"{digits(rng.randint(1, 4))} {names(rng.choice((1, 1, 2, 3)))} {rng.choice(STREETS)}",
     }
     others = (lambda: digits(rng.randint(1, 16)), lambda: f"{digits(1)}.{digits(1)}", lambda: f"20{digits(2)}-0{digits(1)}-1{digits(1)}",
               lambda: f"1{digits(1)}:{digits(2)}", lambda: f"${digits(2)}.{digits(2)}", lambda: f"version {digits(1)}.",
@@ -92,7 +95,10 @@ def labelled_table(rows: int = 600, seed: int = 11) -> list[list[tuple[str, str]
         for _ in range(rng.randint(1, 2)):
             tag = rng.choice((*values, *["other"] * len(values)))
             parts.append((values[tag]() if tag in values else rng.choice(others)(), tag))
+            values_end = len(parts)
             parts += [(word() + rng.choice(("", ",", ".", "!!")), "other") for _ in range(rng.randint(1, 3))]
+        if rng.random() < 0.3:
+            del parts[values_end:]
         table.append([(token, tag) for text, tag in parts for token in TOKEN.findall(text)])
     return table
 
@@ -181,41 +187,50 @@ class ShapeField:
         return [(tags[i, :len(row)], odds[i, :len(row)]) for i, row in enumerate(rows)]
 
 
-def _number_sequences(text: str) -> Iterator[list[re.Match]]:
-    """Tokens around each run of numbers; runs never share a token."""
-    start = end = None
-    stretches = []
-    for m in NUMBER.finditer(text):
-        if end is not None and m.start() - end <= GAP_LETTERS:
-            end = m.end()
-        else:
-            if end is not None:
-                stretches.append((start, end))
-            start, end = m.span()
-    if end is not None:
-        stretches.append((start, end))
-    done = 0
-    for start, end in stretches:
-        tokens = list(TOKEN.finditer(text, max(done, start - CONTEXT_LETTERS), end + CONTEXT_LETTERS // 2))
-        done = end + CONTEXT_LETTERS // 2
-        for first in range(0, len(tokens), MOST_TOKENS):
-            yield tokens[first:first + MOST_TOKENS]
+def _number_runs(text: str) -> Iterator[list[re.Match]]:
+    """Whole tokens around each run of numbers; no number is in two runs."""
+    number = NUMBER.search(text)
+    while number:
+        low = max(0, number.start() - CONTEXT_LETTERS)
+        tokens = list(TOKEN.finditer(text, low, number.start()))
+        if low and len(tokens) > 1:
+            del tokens[0]  # may lack its beginning
+        tokens = tokens[-TOKENS_AROUND:]
+        since = 0
+        for token in TOKEN.finditer(text, number.start()):
+            tokens.append(token)
+            since = 0 if NUMBER.match(token[0]) else since + 1
+            if since == TOKENS_AROUND:
+                break
+        yield tokens
+        number = NUMBER.search(text, tokens[-1].end())
 
 
 def modelled_spans(texts: list[str], field: ShapeField, known: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int]]]:
     """Spans that the field finds in each text and that don't overlap the ``known`` ones."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    sequences = [(i, tokens) for i, text in enumerate(texts) for tokens in _number_sequences(text)]
-    for first in range(0, len(sequences), 4096):
-        part = sequences[first:first + 4096]
-        decoded = field.decode([token_features([m[0] for m in tokens]) for _, tokens in part])
-        for (i, tokens), (tags, odds) in zip(part, decoded):
-            edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
-            for low, high in zip(edges, edges[1:]):
-                span = tokens[low].start(), tokens[high - 1].end()
-                if (tags[low] and odds[low:high].mean() >= LEAST_CHANCE and any(m[0].isdigit() for m in tokens[low:high])
-                        and not any(s < span[1] and span[0] < e for _, s, e in known[i])):
-                    found[i].append((TAGS[tags[low]], *span))
+    runs = [(i, tokens) for i, text in enumerate(texts) for tokens in _number_runs(text)]
+    results = [(np.zeros(len(tokens), np.int64), np.zeros(len(tokens))) for _, tokens in runs]
+    parts = [(run, first, min(first + PART_TOKENS, len(tokens))) for run, (_, tokens) in enumerate(runs)
+             for first in range(0, max(1, len(tokens) - SHARED_TOKENS), PART_TOKENS - SHARED_TOKENS)]
+    parts.sort(key=lambda part: part[2] - part[1])  # sequences of like length need little padding
+    for at in range(0, len(parts), 1024):
+        some = parts[at:at + 1024]
+        decoded = field.decode([token_features([m[0] for m in runs[run][1][first:last]]) for run, first, last in some])
+        for (run, first, last), own in zip(some, decoded):
+            # Of the tokens that two parts share, each part gives the half that is farther from its end.
+            low = first + SHARED_TOKENS // 2 if first else 0
+            high = last - SHARED_TOKENS // 2 if last < len(runs[run][1]) else last
+            for whole, values in zip(results[run], own):
+                whole[low:high] = values[low - first:high - first]
+    for (i, tokens), (tags, odds) in zip(runs, results):
+        edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
+        pieces = [piece for low, high in zip(edges, edges[1:]) if tags[low] for piece in [(low, high)]]
+        for low, high in pieces:
+            span = tokens[low].start(), tokens[high - 1].end()
+            if (odds[low:high].mean() >= LEAST_CHANCE and any(m[0].isdigit() for m in tokens[low:high])
+                    and not any(s < span[1] and span[0] < e for _, s, e in known[i])):
+                found[i].append((TAGS[tags[low]], *span))
     return found
 
 

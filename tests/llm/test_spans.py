@@ -73,6 +73,14 @@ def test_field_tags_unseen_sequences():
     assert personal_data.modelled_spans([text], field, [[]]) == [[("phone_like", 12, 26)]]
 
 
+def test_addresses_with_long_street_names():
+    field = personal_data.ShapeField(personal_data.labelled_table())
+    for address in ("221 Washington Street", "1600 Pennsylvania Avenue", "48 Martin Luther King Avenue", "7 Lane Road"):
+        for text in (f"she lives at {address} now", f"{address}, second floor", address):
+            start = text.index(address)
+            assert personal_data.modelled_spans([text], field, [[]]) == [[("address", start, start + len(address))]]
+
+
 def test_personal_data_in_odd_rows(spark):
     assert_kept(documents(spark), personal_data.find_personal_data(documents(spark)))
     assert personal_data.find_personal_data(documents(spark, [])).isEmpty()
