@@ -30,7 +30,7 @@ NUMBER = re.compile(r"[0-9]+")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 TOKENS_AROUND = 12  # that are read on each side of numbers, enough for long street names; closer numbers share a run
 CONTEXT_LETTERS = 96  # in which the tokens before a number are looked for
-PART_TOKENS, SHARED_TOKENS = 64, 0  # longer runs are read in parts
+PART_TOKENS, SHARED_TOKENS = 96, 32  # longer runs are read in parts that share more tokens than any entity has
 LEAST_CHANCE = 1.0  # mean log odds against no personal data of the tokens of a span
 
 SPANS_TYPE = T.ArrayType(T.StructType([
@@ -206,6 +206,21 @@ def _number_runs(text: str) -> Iterator[list[re.Match]]:
         number = NUMBER.search(text, tokens[-1].end())
 
 
+def _entities(kind: str, tokens: list[re.Match], low: int, high: int) -> Iterator[tuple[int, int]]:
+    """Split neighbours of one kind: a new one begins like the first, after a space, once the one before is complete."""
+    first, digits, letters = low, 0, 0
+    for i in range(low, high):
+        token = tokens[i][0]
+        complete = letters > 0 if kind == "address" else digits >= 9
+        if (complete and tokens[i].start() > tokens[i - 1].end()
+                and (token.isdigit(), token.isalpha()) == (tokens[first][0].isdigit(), tokens[first][0].isalpha())):
+            yield first, i
+            first, digits, letters = i, 0, 0
+        digits += len(token) * token.isdigit()
+        letters += len(token) * token.isalpha()
+    yield first, high
+
+
 def modelled_spans(texts: list[str], field: ShapeField, known: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int]]]:
     """Spans that the field finds in each text and that don't overlap the ``known`` ones."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
@@ -225,7 +240,7 @@ def modelled_spans(texts: list[str], field: ShapeField, known: list[list[tuple[s
                 whole[low:high] = values[low - first:high - first]
     for (i, tokens), (tags, odds) in zip(runs, results):
         edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
-        pieces = [piece for low, high in zip(edges, edges[1:]) if tags[low] for piece in [(low, high)]]
+        pieces = [piece for low, high in zip(edges, edges[1:]) if tags[low] for piece in _entities(TAGS[tags[low]], tokens, low, high)]
         for low, high in pieces:
             span = tokens[low].start(), tokens[high - 1].end()
             if (odds[low:high].mean() >= LEAST_CHANCE and any(m[0].isdigit() for m in tokens[low:high])

@@ -81,6 +81,15 @@ def test_addresses_with_long_street_names():
             assert personal_data.modelled_spans([text], field, [[]]) == [[("address", start, start + len(address))]]
 
 
+def test_long_lists_of_numbers_are_read_whole():
+    field = personal_data.ShapeField(personal_data.labelled_table())
+    for line in ("(017) 555-{}", "call (017) 555-{} now"):
+        lines = [line.format(1000 + i) for i in range(60)]
+        text = "\n".join(lines)
+        spans = personal_data.modelled_spans([text], field, [[]])[0]
+        assert [text[start:end] for _, start, end in spans] == [f"(017) 555-{1000 + i}" for i in range(60)]
+
+
 def test_personal_data_in_odd_rows(spark):
     assert_kept(documents(spark), personal_data.find_personal_data(documents(spark)))
     assert personal_data.find_personal_data(documents(spark, [])).isEmpty()
