@@ -27,9 +27,13 @@ TRAINING_PAGES = 1000
 TREES, TREE_DEPTH = 25, 5
 
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-             "sub sup time tt u var wbr".split())
+             "sub sup time tt u var wbr "
+             "math annotation annotation-xml menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace "
+             "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript svg math iframe object canvas textarea select title".split())
+HIDDEN = set("head script style template noscript svg iframe object canvas textarea select title annotation "
+             "annotation-xml".split())
+IN_HEAD = set("html head title meta link base script style template noscript".split())  # any other tag ends the head
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"li": {"ul", "ol"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "dt": {"dl"}, "dd": {"dl"}}
@@ -64,9 +68,9 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            if tag in HIDDEN and tag not in EMPTY:
-                self._push(tag, self.open[-1][1])
-            if tag != "body" or self.open[-1][0] != "head":
+            if self.open[-1][0] != "head" or tag in IN_HEAD:
+                if tag in HIDDEN and tag != "head":
+                    self._push(tag, self.open[-1][1])
                 return
             self._pop_through({"head"}, set())
         if tag in ENDS_PARAGRAPH:
@@ -120,6 +124,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._pop_through({"head"}, set())
         if self.hidden:
             return
         block = self.open[-1][1]

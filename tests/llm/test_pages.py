@@ -61,6 +61,17 @@ def test_blocks_references_and_odd_pages(spark, model):
     assert page_text.extract_main_text(pages.limit(0), model).isEmpty()
 
 
+def test_pages_without_head_end_and_with_formulas(model):
+    article = ("<article><h1>On squares</h1><p>The square <math><semantics><mrow><msup><mi>x</mi><mn>2</mn></msup></mrow>"
+               "<annotation>x^2</annotation></semantics></math> grows faster than the number itself.<p>More words follow here.</article>")
+    want = "On squares\nThe square x2 grows faster than the number itself.\nMore words follow here."
+    head = '<html><head><meta charset="utf-8"><title>T</title><style>p {}</style><noscript><img src=x></noscript>'
+    for start in (head, head + "</head><body>", head + "<body>", head + "</head>"):
+        assert page_text.main_texts([start + article], model) == [want]
+    blocks = page_text.PageTree("<head><title>T</title> Plain text <b>first</b>").blocks
+    assert ["".join(parts).strip() for _, parts in blocks] == ["Plain text first"]
+
+
 def test_kept_elements_have_kept_parents(model):
     for page in sample_pages(40, seed=5):
         tree = page_text.PageTree(page)
