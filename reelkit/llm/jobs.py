@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.decontamination import benchmark_leaks
 from reelkit.llm.length_packing import pack_by_length
 from reelkit.llm.license_scan import scan_licenses
+from reelkit.llm.next_row import with_next_row
 from reelkit.llm.page_text import extract_main_text, fit_page_model
 from reelkit.llm.personal_data import find_personal_data
+from reelkit.llm.phrases import collocations
 from reelkit.llm.quality_rules import COUNTS, fit_quality_rules, rejected_by, text_statistics
 from reelkit.llm.secret_scan import find_secrets
 from reelkit.llm.shingle_join import near_copy_components
+from reelkit.llm.threshold_sketch import likeness, with_fingerprint
+from reelkit.llm.token_alignment import align_tokens, load_tokenizers
 from reelkit.llm.toxicity import fit_toxicity_grammar, score_toxicity
 from reelkit.llm.warc_bundles import read_records, write_bundles
 from reelkit.sources.tables import read_table
@@ -98,3 +104,33 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     found = extract_main_text(pages, fit_page_model(spark))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document, beside that of a version whose second half comes from the next document.
+
+    The next document is that with the next larger id, or the first after the last. The edited version shows how a
+    fingerprint follows a change: its last half of code points is replaced by the first as many of the next one.
+    """
+    docs = with_fingerprint(read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    beside = with_next_row(docs, "doc_id", ["text", "fingerprint"])
+    length = F.length("text")
+    half = F.floor(length / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next.text", F.lit(1), half))
+    both = with_fingerprint(beside.select("doc_id", length.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint",
+                                          F.col("next.fingerprint").alias("next_fingerprint")), "edited", "edited_fingerprint")
+    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                       likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                       likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document; their files are in ``tokenizers`` or TOKENIZER_DIR."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = load_tokenizers(f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    return align_tokens(read_table(spark, folder, "documents"), pair).withColumnRenamed("id", "doc_id")
