@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +21,14 @@ from reelkit.llm.phrases import collocations
 from reelkit.llm.quality_rules import COUNTS, fit_quality_rules, rejected_by, text_statistics
 from reelkit.llm.secret_scan import find_secrets
 from reelkit.llm.shingle_join import near_copy_components
-from reelkit.llm.threshold_sketch import likeness, with_fingerprint
+from reelkit.llm.threshold_sketch import containment, sketch, to_text
 from reelkit.llm.token_alignment import align_tokens, load_tokenizers
 from reelkit.llm.toxicity import fit_toxicity_grammar, score_toxicity
 from reelkit.llm.warc_bundles import read_records, write_bundles
 from reelkit.sources.tables import read_table
+from reelkit.udf_shipping import ship_by_value
+
+ship_by_value(__name__)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,22 +113,43 @@ def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed as they can't be in a shuffle, where they make up nearly everything."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = [pack(text.as_py() or b"") for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+
+def _compare_with_edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    for batch in batches:
+        out = []
+        for packed, following in zip(batch.column("packed"), batch.column("next_packed")):
+            text, following = (unpack(value.as_py()).decode() for value in (packed, following))
+            half = len(text) // 2
+            edited = (text[:len(text) - half] + following[:half]).encode()
+            own, changed, other = map(sketch, (text.encode(), edited, following.encode()))
+            out.append((len(text), hashlib.sha256(edited).hexdigest(), to_text(own), to_text(changed),
+                        max(containment(own, changed)), max(containment(own, other))))
+        columns = [*zip(*out)] or [()] * len(names)
+        types = [pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, types)], ["doc_id", *names])
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document, beside that of a version whose second half comes from the next document.
 
     The next document is that with the next larger id, or the first after the last. The edited version shows how a
     fingerprint follows a change: its last half of code points is replaced by the first as many of the next one.
     """
-    docs = with_fingerprint(read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    beside = with_next_row(docs, "doc_id", ["text", "fingerprint"])
-    length = F.length("text")
-    half = F.floor(length / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next.text", F.lit(1), half))
-    both = with_fingerprint(beside.select("doc_id", length.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint",
-                                          F.col("next.fingerprint").alias("next_fingerprint")), "edited", "edited_fingerprint")
-    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                       likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                       likeness("fingerprint", "next_fingerprint").alias("near_next"))
+    docs = read_table(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("text"))
+    packed = docs.mapInArrow(_packed, "doc_id long, packed binary")
+    beside = with_next_row(packed, "doc_id", ["packed"], keys=docs)
+    return beside.select("doc_id", "packed", F.col("next.packed").alias("next_packed")).mapInArrow(
+        _compare_with_edited, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                              "near_edited double, near_next double")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Find phrases whose words stand together more often than their parts would suggest.
 
-Texts are dealt to shards of bounded size, and an FM-index of each shard lists its phrases; their counts are
-summed over all shards. A phrase is frequent only if all its parts are, so two passes before the last one find
-frequent words and pairs of words, by hash. They only leave out what can't reach the least count: the last pass
-counts the phrases themselves.
+Texts are dealt to shards of bounded size, which are stored as word ids. An FM-index of each shard lists its
+phrases, and their counts are summed over all shards. A phrase is frequent only if all its parts are, so frequent
+words, pairs and triples are found one after the other, by hash. These passes only leave out what can't reach
+the least count: the last pass counts the phrases themselves.
 """
 
 from __future__ import annotations
@@ -30,22 +30,22 @@ LEAST_COUNT = 30
 PHRASE_WORDS = 4
 COVERED_PERCENT = 80  # a phrase isn't listed if a longer one makes up this share of it
 LISTED = 2000  # for each language
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 PIECE_BYTES = 1 << 20  # of a text that is cut into words at once
 _BORDER = re.compile(rb"[ \t.,;:!?\n-\r]")
-FIRST, SECOND = np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
+SHARD_SCHEMA = "lang string, ids binary, words binary"
 
 
 class WordNumbers(dict):
-    """Words of a shard numbered as they come; all breaks are number 0."""
+    """Words of a shard numbered from 1 on as they come; all breaks are number 0."""
 
     def __init__(self):
         super().__init__({bytes([b]): BREAK for b in BREAKS})
 
     def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
+        number = self[word] = len(self) - len(BREAKS) + 1
         return number
 
 
@@ -61,8 +61,14 @@ def word_ids(text: bytes, numbers: WordNumbers) -> Iterator[np.ndarray]:
     yield np.array([BREAK], np.int32)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
-    """Language, word ids and words by id, for each language of each shard."""
+def _deal_to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each language of each shard: word ids, and the words in the order of their ids."""
+    def finished() -> pa.RecordBatch:
+        ids = [np.concatenate(parts).tobytes() for _, parts in shard.values()]
+        words = [b" ".join([*numbers][len(BREAKS):]) for numbers, _ in shard.values()]
+        return pa.RecordBatch.from_arrays([pa.array([*shard], pa.string()), pa.array(ids, pa.binary()), pa.array(words, pa.binary())],
+                                          ["lang", "ids", "words"])
+
     shard, size = {}, 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
@@ -71,68 +77,65 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 ids.append(part)
                 size += len(part)
             if size >= SHARD_WORDS:
-                yield from _finished(shard)
+                yield finished()
                 shard, size = {}, 0
-    yield from _finished(shard)
-
+    yield finished()
 
-def _finished(shard: dict) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
-    for lang, (numbers, ids) in shard.items():
-        words = [b""] * len(numbers)
-        for word, number in numbers.items():
-            words[number] = word
-        yield lang, np.concatenate(ids), words
 
+class Shard:
+    """The words of a language in a shard, and hashes of its phrases that are the same in all shards."""
 
-def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    return np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+    def __init__(self, lang: str, ids: bytes, words: bytes):
+        self.lang, self.ids, self.words = lang, np.frombuffer(ids, np.int32), [b"", *words.split(b" ")] if words else [b""]
+        seed = xxhash.xxh64_intdigest(lang.encode())
+        self.word_hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.words], np.uint64)
+        self.n_words = int(np.count_nonzero(self.ids != BREAK))
 
+    def hashes(self, words: int, positions: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(positions), np.uint64)
+        for i in range(words):
+            total = mix(total + self.word_hashes[self.ids[positions + i]])
+        return total
 
-def _pair_hashes(words: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return mix(words[ids[positions]] * FIRST + words[ids[positions + 1]] * SECOND)
+    def phrases(self, longest: int, frequent: list) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(number of words, positions, counts) of phrases up to a length whose parts are all in the bit maps of their length."""
+        if frequent:  # words that are in no frequent phrase become breaks, and single breaks stand for runs of them
+            kept = in_bit_map(frequent[0].value, mix(self.word_hashes))[self.ids] & (self.ids != BREAK)
+            ids = np.where(kept, self.ids, BREAK)
+            self.ids = ids[kept | (np.r_[BREAK, ids[:-1]] != BREAK)]
+        wanted = lambda n, at: (in_bit_map(frequent[n - 1].value, self.hashes(n, at)) if 1 < n <= len(frequent)
+                                else np.ones(len(at), bool))
+        return PhraseIndex(self.ids, 1 << (longest - 1).bit_length()).phrases(wanted)
 
 
-def _only_frequent(ids: np.ndarray, hashes: np.ndarray, frequent) -> np.ndarray:
-    """The sequence with breaks for all words that can't be in a frequent phrase, and single breaks for runs of them."""
-    ids = np.where(in_bit_map(frequent.value, hashes)[ids] & (ids != BREAK), ids, BREAK)
-    return ids[(ids != BREAK) | (np.r_[BREAK, ids[:-1]] != BREAK)]
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for row in zip(*[batch.column(c) for c in ("lang", "ids", "words")]):
+            yield Shard(*[value.as_py() for value in row])
 
 
-def _count_hashes(frequent_words):
-    """Counts of words by hash, or of pairs of frequent words if those are given."""
+def _count_hashes(words: int, frequent: list):
+    """Counts of phrases of a number of words, by 32 bits of their hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, ids, words in _shards(batches):
-            hashes = _hashes(lang, words)
-            if frequent_words is None:
-                counts = np.bincount(ids, minlength=len(words))
-                counts[BREAK] = 0
-                found = np.flatnonzero(counts)
-                keys, counts = hashes[found], counts[found]
-            else:
-                ids = _only_frequent(ids, hashes, frequent_words)
-                keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-                for n, positions, times in PhraseIndex(ids, 2).phrases():
-                    if n == 2:
-                        keys, counts = _pair_hashes(hashes, ids, positions), times
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["hash", "times"])
+        for shard in _shards(batches):
+            for n, at, times in shard.phrases(words, frequent):
+                if n == words:
+                    keys = shard.hashes(n, at).astype(np.uint32).view(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["hash", "times"])
     return count
 
 
-def _count_phrases(frequent_words, frequent_pairs):
+def _count_phrases(frequent: list):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, all_ids, words in _shards(batches):
-            hashes = _hashes(lang, words)
-            ids = _only_frequent(all_ids, hashes, frequent_words)
-            wanted = lambda n, at: (in_bit_map(frequent_pairs.value, _pair_hashes(hashes, ids, at)) if n == 2
-                                    else np.ones(len(at), bool))
-            names = pa.array(words, pa.binary())
-            found = [(0, pa.array([b""], pa.binary()), np.array([np.count_nonzero(all_ids != BREAK)]))]
-            for n, at, times in PhraseIndex(ids, PHRASE_WORDS).phrases(wanted):
-                found.append((n, pc.binary_join_element_wise(*[names.take(pa.array(ids[at + i])) for i in range(n)], b" "), times))
+        for shard in _shards(batches):
+            names = pa.array(shard.words, pa.binary())
+            found = [(0, pa.array([b""], pa.binary()), np.array([shard.n_words]))]
+            for n, at, times in shard.phrases(PHRASE_WORDS, frequent):
+                phrases = pc.binary_join_element_wise(*[names.take(pa.array(shard.ids[at + i])) for i in range(n)], b" ")
+                found.append((n, phrases, times))
             for n, phrases, times in found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(times), pa.string()), pa.array(np.full(len(times), n, np.int32)),
+                    [pa.array([shard.lang] * len(times), pa.string()), pa.array(np.full(len(times), n, np.int32)),
                      phrases.cast(pa.string()), pa.array(times)], ["lang", "words", "phrase", "times"])
     return count
 
@@ -143,21 +146,19 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
     Returns ``lang, words, phrase, times``, and for each language a row with an empty phrase of no words that
     counts all words. A-Z count as a-z; phrases don't cross ``.,;:!?`` and line ends. A null language is ``und``.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_column).cast("string").cast("binary").alias("text"))
-
-    def frequent(counter):
-        sums = texts.mapInArrow(counter, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-        return spark.sparkContext.broadcast(bit_map(sums.where(F.col("times") >= least).select("hash")))
-
-    words = frequent(_count_hashes(None))
-    pairs = frequent(_count_hashes(words))
-    counted = texts.mapInArrow(_count_phrases(words, pairs), "lang string, words int, phrase string, times long")
+    shards = stored(texts.mapInArrow(_deal_to_shards, SHARD_SCHEMA), "word_shards", compression="zstd")
+    frequent = []
+    for words in range(1, PHRASE_WORDS):
+        sums = (shards.mapInArrow(_count_hashes(words, [*frequent]), "hash int, times long")
+                .groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
+        frequent.append(docs.sparkSession.sparkContext.broadcast(bit_map(sums.select("hash"))))
+    counted = shards.mapInArrow(_count_phrases(frequent), "lang string, words int, phrase string, times long")
     sums = counted.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
     found = stored(sums.where((F.col("times") >= least) | (F.col("words") == 0)), "phrase_counts")
-    words.unpersist()
-    pairs.unpersist()
+    for bits in frequent:
+        bits.unpersist()
     return found
 
 

@@ -1,6 +1,6 @@
 """Link the tokens of two tokenizers that end at the same bytes of a text, and count the links of a corpus.
 
-A is a byte-level BPE (``tokenizers`` JSON), B a ``sentencepiece`` model that puts a space before a text;
+A is a byte-level BPE (a ``tokenizers`` JSON file, run by ``tiktoken``), B a ``sentencepiece`` model that puts a space before a text;
 both read the same bytes, a space and the text. Offsets at which tokens of both end cut the tokens into
 groups, and the last tokens of each group are linked.
 
@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,10 @@ from reelkit.udf_shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# How byte-level tokenizers cut a text before they merge bytes, and special tokens aside.
+A_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_BORDER = re.compile(r"(?<=\S) (?=\S)")
-KEPT_PARTS, KEPT_CHARS = 400_000, 16_000_000  # of encoded parts that a task remembers; more are encoded again
+KEPT_PARTS, KEPT_CHARS = 100_000, 8_000_000  # of encoded parts that a task remembers; more are encoded again
 ROWS_AT_ONCE = 500
 GROUPS_SCHEMA = "n_a long, n_b long, n_groups long, groups_sha256 string, same array<int>, a array<int>, b array<int>"
 
@@ -43,19 +45,17 @@ GROUPS_SCHEMA = "n_a long, n_b long, n_groups long, groups_sha256 string, same a
 class TokenizerPair:
     """The contents of both files, small enough to send to every task, and what follows from their vocabularies."""
 
-    a_json: str
     b_model: bytes
     a_bytes: list[bytes]
     b_bytes: list[bytes]
     same_bytes: np.ndarray  # for each id of A the id of B with the same bytes, or -1
 
     def encoders(self):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        a = Tokenizer.from_str(self.a_json)
-        a.encode_special_tokens = True
-        return a, SentencePieceProcessor(model_proto=self.b_model)
+        from tiktoken import Encoding
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if token}
+        return (Encoding("a", pat_str=A_PATTERN, mergeable_ranks=ranks, special_tokens={}),
+                SentencePieceProcessor(model_proto=self.b_model))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -69,13 +69,18 @@ def load_tokenizers(a_path: str, b_path: str) -> TokenizerPair:
     """Read a ``tokenizers`` JSON file of a byte-level BPE and a ``sentencepiece`` model file."""
     from sentencepiece import SentencePieceProcessor
     with open(a_path, encoding="utf-8") as file:
-        a_json = file.read()
+        a = json.load(file)
     with open(b_path, "rb") as file:
         b_model = file.read()
-    letters, vocabulary = _byte_letters(), json.loads(a_json)["model"]["vocab"]
-    a_bytes = [b""] * (max(vocabulary.values()) + 1)
+    if a["normalizer"] or a["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True,
+                                                 "use_regex": True}:
+        raise ValueError(f"{a_path} isn't a plain byte-level BPE")
+    letters, special = _byte_letters(), {token["id"] for token in a["added_tokens"]}
+    vocabulary = a["model"]["vocab"]
+    a_bytes = [b""] * (max(*vocabulary.values(), *special) + 1)
     for token, number in vocabulary.items():
-        a_bytes[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else b""
+        if number not in special:
+            a_bytes[number] = bytes(letters[c] for c in token)
     b = SentencePieceProcessor(model_proto=b_model)
     pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
     if any(re.search("[^▁]▁", piece) for piece in pieces):
@@ -83,7 +88,7 @@ def load_tokenizers(a_path: str, b_path: str) -> TokenizerPair:
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i)
                else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
     by_bytes = {token: i for i, token in reversed([*enumerate(b_bytes)]) if token}
-    return TokenizerPair(a_json, b_model, a_bytes, b_bytes, np.array([by_bytes.get(t, -1) for t in a_bytes], np.int64))
+    return TokenizerPair(b_model, a_bytes, b_bytes, np.array([by_bytes.get(t, -1) for t in a_bytes], np.int64))
 
 
 class PartCache:
@@ -92,6 +97,7 @@ class PartCache:
     def __init__(self, pair: TokenizerPair):
         self.pair, (self.a, self.b) = pair, pair.encoders()
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in side], np.int64) for side in (pair.a_bytes, pair.b_bytes))
+        self.same_names = [f"{i}|{j}" for i, j in enumerate(pair.same_bytes.tolist())]
         self.clear()
 
     def clear(self) -> None:
@@ -116,23 +122,26 @@ class PartCache:
 
     def _align(self, parts: list[str]) -> None:
         self.chars += sum(map(len, parts))
-        a_ids = [e.ids for e in self.a.encode_batch([" " + p for p in parts], add_special_tokens=False)]
+        a_ids = [self.a.encode_ordinary(" " + p) for p in parts]
         b_ids = self.b.encode(parts, num_threads=1)
-        texts = [b" " + p.encode("utf-8", "surrogatepass") for p in parts]
-        a_bytes, b_bytes = self.pair.a_bytes, self.pair.b_bytes
-        exact = np.array([b"".join([a_bytes[i] for i in a]) == t == b"".join([b_bytes[i] for i in b])
-                          for a, b, t in zip(a_ids, b_ids, texts)], bool)
-        a_ids, b_ids = ([ids if e else [] for ids, e in zip(side, exact)] for side in (a_ids, b_ids))
-        sizes = np.array([[len(a), len(b)] for a, b in zip(a_ids, b_ids)], np.int64).reshape(-1, 2)
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a_ids, b_ids))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a_ids, b_ids))
+        joined = lambda names, ids: b"".join(map(names.__getitem__, ids))
+        exact = np.ones(len(parts), bool)
+        if joined(self.pair.a_bytes, a.tolist()) != joined(self.pair.b_bytes, b.tolist()):
+            exact = np.array([joined(self.pair.a_bytes, x) == joined(self.pair.b_bytes, y) for x, y in zip(a_ids, b_ids)], bool)
+            a_ids, b_ids = ([ids if e else [] for ids, e in zip(side, exact)] for side in (a_ids, b_ids))
+            a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a_ids, b_ids))
+        sizes = np.column_stack([np.fromiter(map(len, side), np.int64) for side in (a_ids, b_ids)])
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
         a_size, b_size = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
         same = (a_size == 1) & (b_size == 1) & (self.pair.same_bytes[a[a_last]] == b[b_last])
-        words = [f"{x}|{y}" for x, y in zip(a[a_last].tolist(), b[b_last].tolist())]
-        for g in np.flatnonzero((a_size > 1) | (b_size > 1)).tolist():
-            own = (ids[last[g] + 1 - size[g]:last[g] + 1].tolist() for ids, last, size in ((a, a_last, a_size), (b, b_last, b_size)))
-            words[g] = "|".join(",".join(map(str, ids)) for ids in own)
+        words = list(map(self.same_names.__getitem__, a[a_last].tolist()))
+        others = np.flatnonzero(~same)
+        a_names, b_names = (list(map(str, ids.tolist())) for ids in (a, b))
+        spans = [(last[others] + more).tolist() for last, size in ((a_last, a_size), (b_last, b_size)) for more in (1 - size[others], 1)]
+        for g, a_from, a_to, b_from, b_to in zip(others.tolist(), *spans):
+            words[g] = ",".join(a_names[a_from:a_to]) + "|" + ",".join(b_names[b_from:b_to])
         # A part ends with the last of its A tokens, and there a group ends too.
         ends = np.searchsorted(a_last, np.cumsum(sizes[:, 0]) - 1, side="right")
         ends[np.cumsum(sizes[:, 0]) == 0] = 0
@@ -152,29 +161,33 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _group_tokens(shared):
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = PartCache(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(first, ROWS_AT_ONCE)
-                found = [parts if cache.whole(parts) else parts[:0] for parts in cache.read(rows.column("text").to_pylist())]
-                parts = np.concatenate(found)
-                text = np.repeat(np.arange(len(found)), [len(p) for p in found])
-                sizes = cache.starts[parts + 1] - cache.starts[parts]
-                links = np.repeat(cache.starts[parts] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                of, same = np.repeat(text, sizes), cache.one_to_one[links]
-                count = lambda rows_of_items: np.bincount(rows_of_items, minlength=len(found))
-                tokens = np.zeros((len(found), 2), np.int64)
-                np.add.at(tokens, text, cache.tokens[parts])
-                digests = [hashlib.sha256(";".join([cache.groups[i] for i in p.tolist()]).encode()).hexdigest() if len(p) else ""
-                           for p in found]
-                others, n_others = cache.links[links[~same]], count(of[~same])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array(tokens[:, 0]), pa.array(tokens[:, 1]), pa.array(count(of)), pa.array(digests),
-                     _lists(cache.links[links[same], 0], count(of[same])), _lists(others[:, 0], n_others),
-                     _lists(others[:, 1], n_others)],
-                    ["id", *[field.split()[0] for field in GROUPS_SCHEMA.split(", ")]])
+        for rows in _slices(batches):
+            found = [parts if cache.whole(parts) else parts[:0] for parts in cache.read(rows.column("text").to_pylist())]
+            parts = np.concatenate(found)
+            text = np.repeat(np.arange(len(found)), [len(p) for p in found])
+            sizes = cache.starts[parts + 1] - cache.starts[parts]
+            links = np.repeat(cache.starts[parts] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            of, same = np.repeat(text, sizes), cache.one_to_one[links]
+            count = lambda rows_of_items: np.bincount(rows_of_items, minlength=len(found))
+            tokens = np.zeros((len(found), 2), np.int64)
+            np.add.at(tokens, text, cache.tokens[parts])
+            digests = [hashlib.sha256(";".join([cache.groups[i] for i in p.tolist()]).encode()).hexdigest() if len(p) else ""
+                       for p in found]
+            others, n_others = cache.links[links[~same]], count(of[~same])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), pa.array(tokens[:, 0]), pa.array(tokens[:, 1]), pa.array(count(of)), pa.array(digests),
+                 _lists(cache.links[links[same], 0], count(of[same])), _lists(others[:, 0], n_others),
+                 _lists(others[:, 1], n_others)],
+                ["id", *[field.split()[0] for field in GROUPS_SCHEMA.split(", ")]])
     return group
 
 
@@ -195,7 +208,7 @@ def _count_links(same_bytes: np.ndarray, width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one_to_one = np.zeros(len(same_bytes), np.int64)
         keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             one_to_one += np.bincount(_values(batch.column("same"))[0], minlength=len(same_bytes))
             pairs, times = np.unique(_values(batch.column("a"))[0] * width + _values(batch.column("b"))[0], return_counts=True)
             keys, place = np.unique(np.r_[keys, pairs], return_inverse=True)
@@ -217,7 +230,7 @@ def link_counts(groups: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 def _weigh_links(counts, same_bytes: np.ndarray, width: int):
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, links, best = counts.value
-        for batch in batches:
+        for batch in _slices(batches):
             sums = np.zeros((batch.num_rows, 2), np.int64)
             same, text = _values(batch.column("same"))
             a, other_text = _values(batch.column("a"))

@@ -9,6 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
 from reelkit.llm import token_alignment as ta
 from tests.llm.odd_rows import documents
 
@@ -19,7 +22,9 @@ TEXTS = ["The cat sat on the mat, didn't it?", "the  cat\n sat on\tthe mat ", "
 
 @functools.cache
 def encoders(folder):
-    return ta.load_tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").encoders()
+    a = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    a.encode_special_tokens = True
+    return a, SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
 
 
 @pytest.fixture(scope="module")
