@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelkit.llm.bit_maps import bit_map, in_bit_map
 from reelkit.llm.storage import stored
-from reelkit.llm.word_hashing import text_chunks, window_hashes, word_hashes
+from reelkit.llm.word_hashing import hashed_texts, window_hashes
 from reelkit.udf_shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -36,14 +36,13 @@ def _seeds(bits, padding: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = np.arange(CONTEXT) - AROUND
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column("text")):
-                words, bounds = word_hashes(data, offsets)
+            for first, words, bounds in hashed_texts(batch.column("text")):
                 found = []
                 for rank, mask in enumerate(MASKS):
-                    seeds = window_hashes(words, mask)[:max(0, len(words) - SPAN + 1)] + np.uint64(rank)
+                    seeds = window_hashes(words, mask) + np.uint64(rank)
                     at = np.arange(len(seeds)) if bits is None else np.flatnonzero(in_bit_map(bits.value, seeds))
                     text = np.searchsorted(bounds, at, side="right") - 1
-                    whole = at + SPAN <= bounds[text + 1]
+                    whole = at + max(mask) < bounds[text + 1]
                     found.append((seeds[at[whole]], at[whole], text[whole]))
                 seeds, at, text = (np.concatenate(parts) for parts in zip(*found))
                 for part in range(0, len(at), 50_000):
@@ -96,7 +95,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     """Pairs of a document and a benchmark item of which it holds a passage.
 
     A passage is a window of 20 words of the item, or the whole item if that is shorter, of which
-    80 percent stand in the document at the same distances. Items of fewer than eight words are too
+    80 percent stand in the document at the same distances. Items of fewer than five words are too
     short to tell from chance and match nothing, like null and empty texts. Returns ``id, text_hash,
     item_id, equal_words, window_words`` once for each pair; repeated rows count once, and rows that
     share an id but not a text are told apart by text_hash. Other columns aren't read.
@@ -111,5 +110,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     pairs = hits.drop("n_words").join(items.select(
         "seed", F.col("id").alias("item_id"), F.col("words").alias("item_words"), F.col("n_words").alias("n_item")), "seed")
     found = pairs.mapInArrow(_compare, "id long, text_hash long, item_id long, equal_words long, window_words long")
-    return found.groupBy("id", "text_hash", "item_id").agg(
-        F.max("equal_words").alias("equal_words"), F.first("window_words").alias("window_words"))
+    leaks = stored(found.groupBy("id", "text_hash", "item_id").agg(
+        F.max("equal_words").alias("equal_words"), F.first("window_words").alias("window_words")), "leaks")
+    bits.unpersist()
+    return leaks

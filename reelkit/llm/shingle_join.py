@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelkit.llm.bit_maps import bit_map, in_bit_map
 from reelkit.llm.components import connected_components
 from reelkit.llm.storage import stored
-from reelkit.llm.word_hashing import mix, shingle_sets, text_chunks, word_hashes
+from reelkit.llm.word_hashing import hashed_texts, mix, shingle_sets
 from reelkit.udf_shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -46,8 +46,8 @@ def set_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    for _, data, offsets in text_chunks(column):
-        yield from shingle_sets(*word_hashes(data, offsets), size)
+    for _, words, bounds in hashed_texts(column):
+        yield from shingle_sets(words, bounds, size)
 
 
 def _sketches(size: int):
@@ -133,8 +133,9 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
                          shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Join documents whose shingle sets have a Jaccard similarity of ``percent`` or more into components.
 
-    Returns ``id, text_hash, n_shingles, component_id`` for each row of ``docs``; component_id is
-    the smallest id that can be reached by links. Equal sets, such as those of exact or repeated
+    Returns ``id, text_hash, n_shingles, component_id, component`` for each row of ``docs``; component_id is
+    the smallest id that can be reached by links. ``component`` tells components apart whatever their ids, and
+    is null for texts without words. Equal sets, such as those of exact or repeated
     copies, count as one point. Texts that are null or have no words link with nothing. Rows with a
     null id take part, but a component has a null id only if all its ids are null. Other columns
     of ``docs`` aren't read.
@@ -174,11 +175,14 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id", text_column
              .groupBy("key", "meeting").applyInArrow(_tree_links(percent), "a long, b long"))
 
     found = connected_components(links)
+    bits.unpersist()
     named = found.join(points.select(F.col("set_id").alias("vertex"), "smallest_id"), "vertex")
     smallest = named.groupBy("component").agg(F.min("smallest_id").alias("joined_id"))
-    joined = named.join(smallest, "component").select(F.col("vertex").alias("set_id"), "joined_id")
+    joined = named.join(smallest, "component").select(F.col("vertex").alias("set_id"), "joined_id", "component")
     classes = points.join(joined, "set_id", "left").select(
-        "set_id", F.coalesce("joined_id", "smallest_id").alias("class_id"))
+        "set_id", F.when(F.col("component").isNull(), F.col("smallest_id")).otherwise(F.col("joined_id")).alias("class_id"),
+        F.coalesce("component", "set_id").alias("component"))
     return (sketches.join(classes, "set_id", "left")
             .select("id", "text_hash", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("id")).alias("component_id")))
+                    F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("id")).alias("component_id"),
+                    "component"))

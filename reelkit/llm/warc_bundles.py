@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs as pafs
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.storage import stored
@@ -33,6 +33,12 @@ INDEX_SCHEMA = ("record_id long, file string, frame_start long, frame_bytes long
                 "record_type string, refers_to long")
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pafs.LocalFileSystem(), path)
 
@@ -132,6 +138,20 @@ def _write_bundles(folder: str, frame_bytes: int, bundle_bytes: int):
     return write
 
 
+def _repeated_responses(rows: DataFrame) -> DataFrame:
+    """Repeated rows of one id and payload: one of each brings the payload, and the others refer to it."""
+    key = ["digest", "id", "payload_bytes"]
+    urls = rows.groupBy(*key, "url").agg(F.count("*").alias("times"), F.max("payload").alias("payload"))
+    found = urls.groupBy(*key).agg(F.min(F.struct("url")).alias("chosen"), F.collect_list(F.struct("url", "times")).alias("urls"),
+                                   F.max("payload").alias("payload"))
+    others = F.flatten(F.transform("urls", lambda u: F.array_repeat(
+        u["url"], (u["times"] - F.when(u["url"].eqNullSafe(F.col("chosen.url")), 1).otherwise(0)).cast("int"))))
+    return found.select(*key, F.col("chosen.url").alias("url"), "payload", F.lit(None).cast("long").alias("refers_to"),
+                        F.lit(False).alias("is_revisit")).unionByName(
+        found.select(*key, F.explode(others).alias("url"), F.lit(b"").alias("payload"), F.col("id").alias("refers_to"),
+                     F.lit(True).alias("is_revisit")))
+
+
 def write_bundles(pages: DataFrame, folder: str | None = None, id_column: str = "page_id", url_column: str = "url",
                   payload_column: str = "html", frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
     """Write a record for each row and return the index, one row for each record.
@@ -141,18 +161,24 @@ def write_bundles(pages: DataFrame, folder: str | None = None, id_column: str =
     to it; so is all but one of its own repeated rows. Null ids count as smallest. Without ``folder`` the
     bundles go to the session's shared folder. Other columns aren't read.
     """
-    folder = folder or work_dir(pages.sparkSession, "llm/bundles")
+    spark = pages.sparkSession
+    folder = _qualified(spark, folder or work_dir(spark, "llm/bundles"))
     payload = F.encode(F.coalesce(F.col(payload_column), F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
-    rows = rows.select("*", F.sha1("payload").alias("digest"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-                       F.monotonically_increasing_id().alias("row"))
-    rank = F.struct("id", "row")
-    shared = (rows.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("digest")
-              .agg(F.max(rank).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
-    revisit = F.coalesce(F.col("first.row") != F.col("row"), F.lit(False))
-    dealt = rows.join(shared, "digest", "left").select(
-        "id", "url", F.when(~revisit, F.col("payload")).otherwise(F.lit(b"")).alias("payload"), "digest",
-        F.when(revisit, F.col("first.id")).alias("refers_to"), revisit.alias("is_revisit"), "payload_bytes")
+    rows = rows.select("*", F.sha1("payload").alias("digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    by_id = (rows.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("digest", "id")
+             .agg(F.count("*").alias("times")))
+    shared = stored(by_id.groupBy("digest").agg(F.max(F.struct("id", "times")).alias("first"), F.sum("times").alias("n"))
+                    .where("n > 1").select("digest", "first"), "shared_payloads")
+    marked = rows.join(shared, "digest", "left")
+    is_first = F.col("first").isNotNull() & F.col("id").eqNullSafe(F.col("first.id"))
+    repeated = is_first & (F.col("first.times") > 1)
+    revisit = F.col("first").isNotNull() & ~is_first
+    dealt = marked.where(~repeated).withColumns(
+        {"refers_to": F.when(revisit, F.col("first.id")), "is_revisit": revisit}).withColumn(
+        "payload", F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))).drop("first")
+    if not shared.where("first.times > 1").isEmpty():
+        dealt = dealt.unionByName(_repeated_responses(marked.where(repeated)))
     return stored(dealt.mapInArrow(_write_bundles(folder, frame_bytes, bundle_bytes), INDEX_SCHEMA), "bundle_index")
 
 

@@ -17,7 +17,7 @@ from reelkit.udf_shipping import ship_by_value
 
 ship_by_value(__name__)
 
-CHUNK_BYTES = 4 << 20  # text hashed at once; a longer text is a chunk of its own
+CHUNK_BYTES = 1 << 18  # of text that is hashed at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_BASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers: dict[str, np.ndarray] = {}
@@ -39,17 +39,55 @@ def _byte_values() -> np.ndarray:
     return table
 
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers.get("up", ())) < length:
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    if len(_powers.get("up", ())) < CHUNK_BYTES:
         for name, base in (("up", _BASE), ("down", _INVERSE_BASE)):
-            steps = np.full(max(length, CHUNK_BYTES), base, dtype=np.uint64)
+            steps = np.full(CHUNK_BYTES, base, dtype=np.uint64)
             steps[0] = 1
             _powers[name] = np.cumprod(steps, dtype=np.uint64)
     return _powers["up"], _powers["down"]
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, text offsets within them) for runs of rows of bounded size."""
+def _word_sums(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unmixed hashes and starts of all words of a chunk, and whether each byte is in a word."""
+    values = _byte_values()[data]
+    in_word = values != 0
+    begins = in_word.copy()
+    begins[1:] &= ~in_word[:-1]
+    begins[text_starts] = in_word[text_starts]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, in_word
+    up, down = _power_tables()
+    return np.add.reduceat(values * up[:len(data)], starts) * down[starts], starts, in_word
+
+
+def _long_text(data: np.ndarray) -> np.ndarray:
+    """Hashes of the words of one text, chunk by chunk; a word may run over any number of chunks."""
+    found, open_sum, open_bytes = [], np.uint64(0), 0
+    for first in range(0, len(data), CHUNK_BYTES):
+        sums, starts, in_word = _word_sums(data[first:first + CHUNK_BYTES], np.zeros(0, np.int64))
+        if open_bytes and in_word[0]:
+            sums[:1] = open_sum + sums[:1] * np.uint64(pow(int(_BASE), open_bytes, 1 << 64))
+        elif open_bytes:
+            found.append(np.array([open_sum], np.uint64))
+            open_bytes = 0
+        if in_word[-1]:
+            open_bytes = len(in_word) - int(starts[-1]) + (open_bytes if starts[-1] == 0 else 0)
+            open_sum, sums = sums[-1], sums[:-1]
+        else:
+            open_bytes = 0
+        found.append(sums)
+    if open_bytes:
+        found.append(np.array([open_sum], np.uint64))
+    return mix(np.concatenate(found))
+
+
+def hashed_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, word hashes, where the words of each text begin and the last ones end) for runs of rows.
+
+    A run has CHUNK_BYTES of text at most, or is a single longer text.
+    """
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column):
@@ -59,28 +97,16 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        text, own = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        if len(text) > CHUNK_BYTES:
+            words = _long_text(text)
+            yield first, words, np.array([0, len(words)])
+        else:
+            sums, starts, _ = _word_sums(text, own[:-1][own[:-1] < len(text)])
+            yield first, mix(sums), np.searchsorted(starts, own)
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text where its words begin (one more entry at the end)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values = _byte_values()[data]
-    in_word = values != 0
-    begins = in_word.copy()
-    begins[1:] &= ~in_word[:-1]
-    text_starts = offsets[:-1][offsets[:-1] < len(data)]
-    begins[text_starts] = in_word[text_starts]
-    starts = np.flatnonzero(begins)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _power_tables(len(data))
-    hashes = mix(np.add.reduceat(values * up[:len(data)], starts) * down[starts])
-    return hashes, np.searchsorted(starts, offsets)
-
-
 def window_hashes(words: np.ndarray, positions: tuple[int, ...]) -> np.ndarray:
     """A hash for each window of words, over the given positions of the window only."""
     n = len(words) - max(positions)

@@ -32,3 +32,13 @@ def test_odd_and_no_rows(spark):
     assert [r.id for r in benchmark_leaks(documents(spark), benchmark).collect()] == [1]
     assert benchmark_leaks(documents(spark, []), benchmark).isEmpty()
     assert benchmark_leaks(documents(spark), benchmark.limit(0)).isEmpty()
+
+
+def test_short_items_with_replaced_words(spark):
+    words = SHORT[:8]
+    docs = [(i, " ".join(["fill", *(w if at != i else "other" for at, w in enumerate(words)), "fill"])) for i in range(9)]
+    docs += [(20, " ".join(SHORT[:5])), (21, " ".join(SHORT[:4]))]
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(SHORT[:5])), (3, " ".join(SHORT[:4]))], "item_id long, text string")
+    found = {(r.id, r.item_id) for r in benchmark_leaks(documents(spark, docs), benchmark).collect()}
+    assert {i for i, item in found if item == 1} == set(range(9))
+    assert (20, 2) in found and not {item for _, item in found} & {3}

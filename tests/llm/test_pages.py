@@ -5,6 +5,7 @@ import io
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from reelkit.llm import page_text
 from reelkit.llm.sample_pages import MAIN_MARK, sample_pages
@@ -28,13 +29,26 @@ def test_round_trip_with_revisits(spark, tmp_path):
     assert [r.payload for r in read_records(index.where("record_id = 30")).collect()] == [payload[30]]
 
     file = index.first().file
-    data = open(file, "rb").read()
+    data = open(file.removeprefix("file:"), "rb").read()
     frames = read_seek_table(data)
     whole = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True).read()
     assert len(whole) == sum(size for _, size in frames) and parse_record(whole)[0]["WARC-Type"] in ("response", "revisit")
     assert write_bundles(pages.limit(0), str(tmp_path / "none")).isEmpty()
 
 
+def test_each_shared_payload_is_kept_once_when_pages_come_from_a_join(spark, tmp_path):
+    # Rows of a join may come in another order each time they are computed.
+    shared = spark.range(6).select(F.col("id").alias("group"), F.concat(F.lit("page "), F.repeat(F.col("id").cast("string"), 2000)).alias("html"))
+    pages = (spark.range(3000).select(F.col("id").alias("page_id"), (F.col("id") % 6).alias("group")).repartition(40)
+             .join(shared.hint("merge"), "group").select((F.col("page_id") - F.col("page_id") % 2).alias("page_id"),
+                                                         F.concat(F.lit("u"), "page_id").alias("url"), "html"))
+    records = read_records(write_bundles(pages, str(tmp_path / "joined"))).collect()
+    assert len(records) == 3000 and len({r.url for r in records}) == 3000
+    responses = {r.payload_digest: r.record_id for r in records if r.record_type == "response"}
+    assert len(responses) == 6 == sum(r.record_type == "response" for r in records)
+    assert all(r.refers_to == responses[r.payload_digest] for r in records if r.record_type == "revisit")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return page_text.fit_page_model(spark, sample_pages(400))
