@@ -19,7 +19,7 @@ from reelkit.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity below one half."""
+    """Documents with a toxicity below one half; null and empty texts and repeated rows are judged like any other."""
     grammar = fit_toxicity_grammar(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, grammar).where("toxicity < 0.5").drop("toxicity")
 
@@ -32,10 +32,12 @@ def _same_row(docs: DataFrame, found: DataFrame):
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each component of near copies, that with the smallest id; repeated rows count as copies.
 
-    Documents without words are no copies of each other, but of their repeated rows one stays.
+    Components are told apart by their texts, so documents without an id or with the same one stay if their texts
+    differ. Documents without words are no copies of each other, but of their repeated rows one stays.
     """
     found = near_copy_components(docs)
-    group = F.struct("component_id", F.when(F.col("n_shingles") == 0, F.col("id")))
+    alone = F.when(F.col("n_shingles") == 0, F.struct("id", "text_hash"))
+    group = F.struct("component", alone.alias("alone"))
     kept = found.groupBy(group.alias("group")).agg(F.min(F.struct("id", "text_hash")).alias("kept")).select("kept.*")
     one = docs.join(kept, _same_row(docs, kept), "left_semi")
     repeated = found.groupBy("id", "text_hash").count().where("count > 1")
@@ -44,7 +46,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item; null and empty texts hold none, repeated rows stay."""
     leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("id", "text_hash").distinct()
     return docs.join(leaks, _same_row(docs, leaks), "left_anti")
 
@@ -57,7 +59,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The batch of every sequence."""
+    """The batch of every sequence; null texts count as empty, and repeated rows are packed each."""
     return pack_by_length(docs)
 
 
