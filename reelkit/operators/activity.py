@@ -18,15 +18,17 @@ ACTIVITY_COLUMNS = ["activity_id", "user_id", "username", "post_id", "action", "
                     "watch_ms", "client", "occurred_at", "received_at"]
 
 
+# Fields that decide between copies of an event received at the same instant.
+COPY_TIES = ["user_id", "username", "post_id", "action", "rating", "watch_ms", "client", "occurred_at"]
+
+
 def first_copies(activity: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per activity_id: the copy with the earliest received_at."""
-    cols = [c for c in (columns or ACTIVITY_COLUMNS) if c != "activity_id"]
-    if "received_at" not in cols:
-        cols = cols + ["received_at"]
-    row = F.struct(*[F.col(c) for c in cols])
-    # Copies received at the same instant are told apart by a hash of the row.
-    order = F.struct(F.col("received_at"), F.xxhash64(*[F.col(c) for c in cols]))
-    picked = activity.groupBy("activity_id").agg(F.min_by(row, order).alias("_r"))
+    """One row per activity_id: the copy with the earliest received_at.
+
+    Of copies received at the same instant, the first by :data:`COPY_TIES` counts, ascending with null first.
+    """
+    cols = [c for c in dict.fromkeys([*(columns or ACTIVITY_COLUMNS), "received_at"]) if c != "activity_id"]
+    picked = activity.groupBy("activity_id").agg(F.min(F.struct("received_at", *COPY_TIES)).alias("_r"))
     return picked.select("activity_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -38,7 +40,7 @@ def clean_events(activity: DataFrame, columns: list[str] | None = None) -> DataF
     """
     cols = columns or ACTIVITY_COLUMNS
     base = [c for c in dict.fromkeys([*cols, "action", "received_at"]) if c in ACTIVITY_COLUMNS]
-    events = first_copies(activity.select(*dict.fromkeys(["activity_id", *base])), base)
+    events = first_copies(activity, base)
     handle = normalize_handle(F.col("username")) if "username" in base else F.lit(None).cast("string")
     return (events.withColumn("action", clean_action(F.col("action")))
             .withColumn("user_handle", F.when(handle != "", handle)))

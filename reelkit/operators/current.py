@@ -32,19 +32,20 @@ def asc_key(col: Column) -> list[Column]:
     return [col.isNull(), col]
 
 
-def latest_by(df: DataFrame, key: str, order: list[Column], columns: list[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row whose ``order`` struct is smallest.
+def latest_by(df: DataFrame, key: str, order: list[Column], columns: list[str] | None = None,
+              ties: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the row whose ``order`` is smallest.
 
     ``order`` is a list of ordering fields built with :func:`desc_key` /
-    :func:`asc_key`; the row's columns come back unchanged.
+    :func:`asc_key`; the row's columns come back unchanged. Rows tied on them
+    are compared by the columns ``ties``, then by the other columns, all
+    ascending with null first and NaN last, so the pick does not depend on
+    partitioning, arrival order or, with ``ties``, on the columns asked for.
     """
     cols = columns or [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(c) for c in cols])
-    # Rows tied on every ordering field are told apart by a hash of the row,
-    # so the pick does not depend on partitioning or arrival order.
-    ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
-                        F.xxhash64(*[F.col(c) for c in cols]).alias("tie"))
-    picked = df.groupBy(key).agg(F.min_by(row, ordering).alias("_row"))
+    compared = list(dict.fromkeys([*(ties or []), *cols]))
+    row = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *compared)
+    picked = df.groupBy(key).agg(F.min(row).alias("_row"))
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
@@ -53,6 +54,11 @@ def post_order() -> list[Column]:
     return [*desc_ts_key(F.col("fetched_at")), *desc_key(F.col("view_count")), *asc_key(F.col("feed"))]
 
 
+# Fields that decide between records of a post that are equal in feed, landing time and views.
+POST_TIES = ["title", "username", "video_link", "comment_count", "upvote_count", "share_count", "average_rating",
+             "category_name", "category_description"]
+
+
 def user_order() -> list[Column]:
     """Current-user ordering: latest fetched_at, then larger follower_count, then larger share_count."""
     return [*desc_ts_key(F.col("fetched_at")), *desc_key(F.col("follower_count")),
@@ -70,11 +76,11 @@ def current_posts(post_records: DataFrame, columns: list[str] | None = None) ->
     """Current version of every post id, with the category flattened.
 
     Columns: ``id`` plus ``columns`` (default :data:`CURRENT_POST_COLUMNS`);
-    category fields are null when the category is null. Only the columns
-    needed are read from the scan.
+    category fields are null when the category is null. Only these and the
+    ordering fields are read from the scan.
     """
     wanted = list(columns or CURRENT_POST_COLUMNS)
-    work = list(dict.fromkeys(["fetched_at", "view_count", "feed", *wanted]))
+    work = list(dict.fromkeys(["fetched_at", "view_count", "feed", *POST_TIES, *wanted]))
     projected = []
     for c in work:
         if c.startswith("category_"):
@@ -82,7 +88,7 @@ def current_posts(post_records: DataFrame, columns: list[str] | None = None) ->
         else:
             projected.append(F.col(c))
     flat = post_records.select("id", *projected)
-    return latest_by(flat, "id", post_order(), work).select("id", *wanted)
+    return latest_by(flat, "id", post_order(), wanted, POST_TIES)
 
 
 def current_users(user_records: DataFrame, columns: list[str]) -> DataFrame:

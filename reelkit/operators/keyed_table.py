@@ -44,6 +44,12 @@ def new_version(spark: SparkSession, table: str) -> str:
     return f"{table}/version={max(begun, default=-1) + 1}"
 
 
+def commit(spark: SparkSession, version: str) -> None:
+    """Make a version of several tables, all written, the current one."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def replace(table: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as the new current snapshot of ``table`` and read them back."""
     path = new_version(rows.sparkSession, table)

@@ -105,7 +105,7 @@ def reasons_array(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def post_record_checks() -> list[tuple[str, Column]]:

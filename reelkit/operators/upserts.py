@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelkit.functions.text import clean_action
 from reelkit.functions.time import utc_day
 from reelkit.operators.activity import first_copies
-from reelkit.operators.current import latest_by, post_order, user_order
+from reelkit.operators.current import POST_TIES, current_posts, latest_by, post_order, user_order
 
 
 def fingerprint(df: DataFrame) -> Column:
@@ -23,15 +23,12 @@ def fingerprint(df: DataFrame) -> Column:
                        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
-POST_STATE_COLUMNS = ["fetched_at", "feed", "title", "username", "view_count", "comment_count", "upvote_count",
-                      "average_rating", "category_name"]
+POST_STATE_COLUMNS = ["fetched_at", "feed", "view_count", *POST_TIES]
 
 
 def post_batch_state(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(latest row per id with its feed set, distinct (id, fingerprint)) of one batch."""
-    rows = records.select("id", "fetched_at", "feed", "title", "username", "view_count", "comment_count",
-                          "upvote_count", "average_rating", F.col("category.name").alias("category_name"))
-    latest = latest_by(rows, "id", post_order(), POST_STATE_COLUMNS)
+    latest = current_posts(records, POST_STATE_COLUMNS)
     feeds = records.groupBy("id").agg(F.collect_set("feed").alias("feeds"))
     prints = records.select("id", fingerprint(records).alias("fp")).distinct()
     return latest.join(feeds, "id"), prints
@@ -40,7 +37,7 @@ def post_batch_state(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_posts(base: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch's post state into the table (one row per id, at most two inputs per id)."""
     rows = batch if base is None else base.unionByName(batch)
-    latest = latest_by(rows.drop("feeds"), "id", post_order(), POST_STATE_COLUMNS)
+    latest = latest_by(rows.drop("feeds"), "id", post_order(), POST_STATE_COLUMNS, POST_TIES)
     feeds = rows.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("feeds"))))
                                    .alias("feeds"))
     return latest.join(feeds, "id")

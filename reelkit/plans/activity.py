@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelkit.functions.text import normalize_handle
 from reelkit.functions.time import utc_day
 from reelkit.operators import activity as act
+from reelkit.operators.co_views import co_viewed
 from reelkit.operators.ranking import top_k
 from reelkit.plans.common import events, posts_now, with_current_and_events, with_events
 from reelkit.sources.tables import read_table
@@ -222,6 +223,12 @@ def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
             .select("user_handle", "category_name", "events", (F.col("events") / F.col("_total")).alias("share")))
 
 
+def co_viewed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every post the six posts whose viewers overlap most with its own."""
+    return co_viewed(events(spark, folder, ["username", "post_id", "action"]).where("action = 'view'"))
+
+
+
 CATEGORY_AFFINITY_SQL = with_current_and_events("""
 , pc AS (SELECT e.user_handle, c.category_name, count(*) AS events
          FROM ev e JOIN cur c ON c.id = e.post_id
@@ -229,3 +236,15 @@ CATEGORY_AFFINITY_SQL = with_current_and_events("""
          GROUP BY 1, 2)
 SELECT user_handle, category_name, events, events / sum(events) OVER (PARTITION BY user_handle) AS share FROM pc
 """)
+
+CO_VIEWED_POSTS_SQL = with_events("""
+, seen AS (SELECT DISTINCT post_id, user_handle FROM ev WHERE action = 'view' AND user_handle IS NOT NULL),
+n AS (SELECT post_id, count(*) AS viewers FROM seen GROUP BY post_id),
+pairs AS (SELECT a.post_id, b.post_id AS neighbor_id, count(*) AS shared_viewers
+          FROM seen a JOIN seen b ON a.user_handle = b.user_handle AND a.post_id <> b.post_id GROUP BY ALL),
+scored AS (SELECT p.*, shared_viewers / (x.viewers + y.viewers - shared_viewers) AS score
+           FROM pairs p JOIN n x USING (post_id) JOIN n y ON y.post_id = p.neighbor_id)
+SELECT post_id, (row_number() OVER (PARTITION BY post_id ORDER BY score DESC, neighbor_id))::INT AS rank,
+       neighbor_id, shared_viewers, score
+FROM scored QUALIFY rank <= 6
+""")

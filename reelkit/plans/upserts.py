@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import keyed_table as kt
 from reelkit.operators import upserts as up
+from reelkit.plans.common import FIRST_COPY_ORDER, FIRST_RECORD_ORDER
 from reelkit.session import lasting_dir
 from reelkit.sources.tables import read_table
 
@@ -109,9 +110,8 @@ def daily_post_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return kt.read_version(spark, f"{table}/daily").select("post_id", "day", *up.DAILY_COUNTS)
 
 
-CURRENT_POSTS_UPSERT_SQL = """
-WITH c AS (SELECT * FROM post_records
-           QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, view_count DESC NULLS LAST, feed) = 1),
+CURRENT_POSTS_UPSERT_SQL = f"""
+WITH c AS (SELECT * FROM post_records p QUALIFY row_number() OVER (PARTITION BY id ORDER BY {FIRST_RECORD_ORDER}) = 1),
 f AS (SELECT id, list_sort(list_distinct(list(feed))) AS feeds FROM post_records GROUP BY id),
 v AS (SELECT id, count(*) AS versions FROM (SELECT DISTINCT * FROM post_records) GROUP BY id)
 SELECT c.id, c.fetched_at, c.title, c.username, c.view_count, c.comment_count, c.upvote_count, c.average_rating,
@@ -128,8 +128,8 @@ SELECT c.id, c.fetched_at, c.username, c.bio, c.follower_count, c.share_count, c
 FROM c JOIN v USING (id)
 """
 
-DAILY_POST_STATS_UPSERT_SQL = """
-WITH ev AS (SELECT * FROM post_activity QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY received_at) = 1)
+DAILY_POST_STATS_UPSERT_SQL = f"""
+WITH ev AS (SELECT * FROM post_activity QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY {FIRST_COPY_ORDER}) = 1)
 SELECT post_id, (occurred_at AT TIME ZONE 'UTC')::DATE AS day,
        count(*) FILTER (WHERE lower(trim(action, ' \t')) = 'view') AS views,
        count(*) FILTER (WHERE lower(trim(action, ' \t')) = 'like') AS likes,

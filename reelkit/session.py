@@ -59,9 +59,8 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
                 "spark.checkpoint.dir is not set; jobs that persist tables need a "
                 "shared folder (set it in the cluster configuration)")
         # Local mode only: every task runs on this machine, so a fresh local
-        # folder is shared by all of them.
+        # folder is shared by all of them. The context remembers it.
         root = tempfile.mkdtemp(prefix="reelkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root or None
 

@@ -132,6 +132,27 @@ def typed_records(items: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     return items.select("request_id", "feed", "page", F.col("position").cast("int").alias("position"), *cols)
 
 
+def page_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Post records, user records and rejected pages of raw responses.
+
+    Records have the API's fields, the page's ``feed`` and ``page``, and its request time as ``fetched_at``;
+    those without an integer id are left out. Rejected pages keep all columns and have a ``reason``.
+    """
+    classified = classify_pages(pages)
+    items = classified.where(F.col("reason").isNull()).select(
+        F.struct("request_id", "feed", "page", F.col("requested_at").alias("fetched_at")).alias("of"),
+        F.posexplode("items").alias("position", "item"))
+
+    def records(wanted: Column, fields: list[tuple[str, str]]) -> DataFrame:
+        typed = [(integer_field(F.col("item"), name) if name == "id" else _field(F.col("item"), name, dtype)).alias(name)
+                 for name, dtype in fields]
+        return items.where(wanted).select("of.*", "position", *typed).where(F.col("id").isNotNull())
+
+    is_user = F.col("of.feed") == USER_FEED
+    return (records(~is_user, POST_RECORD_FIELDS), records(is_user, USER_RECORD_FIELDS),
+            classified.where(F.col("reason").isNotNull()).drop("items"))
+
+
 def landed_schema(fields: list[tuple[str, str]], partitioned: bool = False) -> str:
     """DDL of a landed record table (``feed`` last when it is the partition column)."""
     cols = ["request_id bigint"] + ([] if partitioned else ["feed string"]) + ["page bigint", "position int"]

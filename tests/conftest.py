@@ -19,8 +19,6 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="reelkit-tests-")
     session = build_session("local[8]", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"),
                             extra_conf={"spark.driver.memory": "8g", **SPARK_DEFAULTS})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
