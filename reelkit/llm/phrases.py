@@ -114,15 +114,52 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             yield Shard(*[value.as_py() for value in row])
 
 
-def _count_hashes(words: int, frequent: list):
-    """Counts of phrases of a number of words, by 32 bits of their hash."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack_keys(keys: np.ndarray, times: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """32-bit keys, each as often as given, as (first 10 bits, packed rest): two bytes for each key in the main."""
+    keys = np.sort(np.repeat(keys, times))
+    parts = keys >> np.uint32(22)
+    starts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]) if len(keys) else parts
+    for part, own in zip(parts[starts].tolist(), np.split(keys, starts[1:])):
+        sizes = np.bincount((own >> np.uint32(16) & np.uint32(63)).astype(np.int64), minlength=64)
+        yield part, sizes.astype(np.uint32).tobytes() + own.astype(np.uint16).tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """The last 22 bits of the keys."""
+    sizes = np.frombuffer(packed, np.uint32, 64)
+    return np.repeat(np.arange(64) << 16, sizes) + np.frombuffer(packed, np.uint16, offset=256)
+
+
+def _pack_hashes(words: int, frequent: list, least: int):
+    """Hashes of the phrases of a number of words; one that occurs ``least`` times in the shard needs no higher count."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             for n, at, times in shard.phrases(words, frequent):
                 if n == words:
-                    keys = shard.hashes(n, at).astype(np.uint32).view(np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["hash", "times"])
-    return count
+                    rows = [*pack_keys(shard.hashes(n, at).astype(np.uint32), np.minimum(times, least))]
+                    yield pa.RecordBatch.from_arrays([pa.array([part for part, _ in rows], pa.int32()),
+                                                      pa.array([keys for _, keys in rows], pa.binary())], ["part", "keys"])
+    return pack
+
+
+def _frequent_hashes(least: int):
+    """Hashes that occur often enough, from rows in the order of ``part``: only the counts of one part are held at a time."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(1 << 22, np.int64)
+
+        def finished() -> pa.RecordBatch:
+            found = np.flatnonzero(counts >= least)
+            counts[:] = 0
+            return pa.RecordBatch.from_arrays([pa.array(found + ((current or 0) << 22))], ["hash"])
+
+        for batch in batches:
+            for part, keys in zip(batch.column("part").to_pylist(), batch.column("keys")):
+                if part != current:
+                    yield finished()
+                    current = part
+                np.add.at(counts, unpack_keys(keys.as_py()), 1)
+        yield finished()
+    return select
 
 
 def _count_phrases(frequent: list):
@@ -151,9 +188,9 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
     shards = stored(texts.mapInArrow(_deal_to_shards, SHARD_SCHEMA), "word_shards", compression="zstd")
     frequent = []
     for words in range(1, PHRASE_WORDS):
-        sums = (shards.mapInArrow(_count_hashes(words, [*frequent]), "hash int, times long")
-                .groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
-        frequent.append(docs.sparkSession.sparkContext.broadcast(bit_map(sums.select("hash"))))
+        packed = shards.mapInArrow(_pack_hashes(words, [*frequent], least), "part int, keys binary")
+        found = packed.repartition("part").sortWithinPartitions("part").mapInArrow(_frequent_hashes(least), "hash long")
+        frequent.append(docs.sparkSession.sparkContext.broadcast(bit_map(found)))
     counted = shards.mapInArrow(_count_phrases(frequent), "lang string, words int, phrase string, times long")
     sums = counted.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times"))
     found = stored(sums.where((F.col("times") >= least) | (F.col("words") == 0)), "phrase_counts")

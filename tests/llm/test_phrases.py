@@ -75,3 +75,12 @@ def test_index_lists_every_phrase(ids):
         found.update({tuple(ids[p:p + words]): n for p, n in zip(positions.tolist(), counts.tolist())})
     want = Counter(tuple(ids[i:i + n]) for n in range(1, 5) for i in range(len(ids) - n + 1) if 0 not in ids[i:i + n])
     assert found == want
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.dictionaries(st.integers(0, 2**32 - 1), st.integers(1, 40), max_size=30))
+def test_packed_keys_keep_their_counts(times):
+    found = Counter()
+    for part, packed in ph.pack_keys(np.array([*times], np.uint32), np.array([*times.values()], np.int64)):
+        found.update((ph.unpack_keys(packed) + (part << 22)).tolist())
+    assert found == times
