@@ -32,7 +32,7 @@ SIMILAR_PERCENT = 80
 KEYS, MINIMA = 25, 5  # a pair at 80 percent shares a key with probability 1 - (1 - 0.8**5)**25 = 0.99995
 GROUPS = 256
 LEAF_POINTS = 32
-TREE_POINTS, TREE_SHINGLES = 1500, 4_000_000  # half of what one task holds
+TREE_POINTS, TREE_SHINGLES = 600, 1_000_000  # half of what one task holds
 
 
 def set_keys(shingles: np.ndarray) -> np.ndarray:

@@ -171,7 +171,7 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, text_column: str =
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         charged = _charged_words(grammar.stems)
         for batch in batches:
-            sums = [mark_sums(text, grammar, charged) for text in batch.column(text_column).to_pylist()]
+            sums = [mark_sums(text.as_py(), grammar, charged) for text in batch.column(text_column)]
             logits = np.array(sums, float).reshape(-1, len(FEATURES)) @ grammar.weights
             scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
