@@ -37,12 +37,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     found = near_copy_components(docs)
     alone = F.when(F.col("n_shingles") == 0, F.struct("id", "text_hash"))
-    group = F.struct("component", alone.alias("alone"))
-    kept = found.groupBy(group.alias("group")).agg(F.min(F.struct("id", "text_hash")).alias("kept")).select("kept.*")
-    one = docs.join(kept, _same_row(docs, kept), "left_semi")
-    repeated = found.groupBy("id", "text_hash").count().where("count > 1")
-    once = one.join(repeated, _same_row(one, repeated), "left_anti")
-    return once.union(one.join(repeated, _same_row(one, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+    texts = found.groupBy("component", alone.alias("alone"), "id", "text_hash").agg(F.count("*").alias("times"))
+    kept = stored(texts.groupBy("component", "alone").agg(F.min(F.struct("id", "text_hash", "times")).alias("kept"))
+                  .select("kept.*"), "corpus/kept")
+    once, repeated = kept.where("times = 1"), kept.where("times > 1")
+    one = docs.join(once, _same_row(docs, once), "left_semi")
+    if repeated.isEmpty():
+        return one
+    return one.union(docs.join(repeated, _same_row(docs, repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
