@@ -80,15 +80,22 @@ def current_posts(post_records: DataFrame, columns: list[str] | None = None) ->
     ordering fields are read from the scan.
     """
     wanted = list(columns or CURRENT_POST_COLUMNS)
+    return latest_by(_flat_records(post_records, wanted), "id", post_order(), wanted, POST_TIES)
+
+
+def _flat_records(post_records: DataFrame, wanted: list[str]) -> DataFrame:
     work = list(dict.fromkeys(["fetched_at", "view_count", "feed", *POST_TIES, *wanted]))
-    projected = []
-    for c in work:
-        if c.startswith("category_"):
-            projected.append(F.col(f"category.{c[len('category_'):]}").alias(c))
-        else:
-            projected.append(F.col(c))
-    flat = post_records.select("id", *projected)
-    return latest_by(flat, "id", post_order(), wanted, POST_TIES)
+    return post_records.select("id", *[F.col(f"category.{c[len('category_'):]}").alias(c) if c.startswith("category_")
+                                       else F.col(c) for c in work])
+
+
+def post_states(post_records: DataFrame, columns: list[str]) -> DataFrame:
+    """What each post looked like at each moment it was landed: one row per ``id`` and ``fetched_at``.
+
+    Of several records landed at one moment, that counts which would be the current one.
+    """
+    flat = _flat_records(post_records, columns).withColumn("_moment", F.struct("id", "fetched_at"))
+    return latest_by(flat, "_moment", post_order(), columns, POST_TIES).select("_moment.*", *columns)
 
 
 def current_users(user_records: DataFrame, columns: list[str]) -> DataFrame:

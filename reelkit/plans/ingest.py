@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.operators import consolidate as cs
 from reelkit.operators import keyed_table as kt
 from reelkit.operators import merge as mg
 from reelkit.session import lasting_dir
-from reelkit.sources import feed_api, legacy_exports
+from reelkit.sources import feed_api, feed_sync, legacy_exports
 from reelkit.sources.csv_files import missing_as_null, read_csv, write_csv
 from reelkit.sources.tables import read_table
 
@@ -33,6 +34,35 @@ def ingest_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return posts.unionByName(users).select(*LANDED_COLUMNS)
 
 
+def sync_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed from its first page to its end, which nothing tells beforehand; a later run goes on from there."""
+    table = lasting_dir(spark, "feed_sync", folder)
+    feed_sync.sync(spark, read_table(spark, folder, "feed_pages"), table)
+    return feed_sync.landed(spark, table)
+
+
+def consolidate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post ever collected, from landed records, page responses and old exports, with its origin.
+
+    Pages and payloads that can't be read are written aside with the reason.
+    """
+    out = lasting_dir(spark, "all_posts", folder)
+    pages = feed_api.classify_pages(read_table(spark, folder, "feed_pages").where(F.col("feed") != feed_api.USER_FEED))
+    delivered = pages.where("reason IS NULL").select("feed", F.col("requested_at").alias("fetched_at"), F.explode("items").alias("item"))
+    names = F.create_map(*[F.lit(x) for pair in cs.EXPORT_FEEDS.items() for x in pair])
+    rows = read_table(spark, folder, "legacy_rows").where(F.col("source_file").isin(*cs.EXPORT_FEEDS))
+    decoded = legacy_exports.decode_payloads(rows).select(
+        "row_id", "payload", "decoded", "record", names[F.col("source_file")].alias("feed"),
+        F.lit(None).cast("timestamp").alias("fetched_at"))
+    kt.replace(f"{out}/rejected_pages", pages.where("reason IS NOT NULL").drop("items"))
+    kt.replace(f"{out}/rejected_payloads", decoded.where("NOT decoded").select("row_id", "feed", "payload", F.lit("no literal").alias("reason")))
+    # Versions are stored once, as both the latest one and the sources are taken from them.
+    versions = kt.replace(f"{out}/versions", cs.landed_versions(read_table(spark, folder, "post_records"))
+                          .unionByName(cs.delivered_versions("pages", delivered, "item"))
+                          .unionByName(cs.delivered_versions("exports", decoded.where("decoded"), "record")))
+    return kt.replace(f"{out}/posts", cs.consolidate(versions))
+
+
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Feed page responses that ingestion rejects, with the reason."""
     return feed_api.page_rejects(read_table(spark, folder, "feed_pages"))

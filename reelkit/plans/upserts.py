@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import keyed_table as kt
 from reelkit.operators import upserts as up
+from reelkit.operators.current import post_states
+from reelkit.operators.history import versions
 from reelkit.plans.common import FIRST_COPY_ORDER, FIRST_RECORD_ORDER
 from reelkit.session import lasting_dir
 from reelkit.sources.tables import read_table
@@ -110,6 +112,42 @@ def daily_post_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return kt.read_version(spark, f"{table}/daily").select("post_id", "day", *up.DAILY_COUNTS)
 
 
+HISTORY_COLUMNS = ["title", "username", "category_name", "view_count", "comment_count", "upvote_count", "share_count",
+                   "average_rating"]
+
+
+def upsert_history(spark: SparkSession, table: str, batch_id: int, records: DataFrame) -> None:
+    """Merge one batch of post records into the table of what each post looked like at each moment."""
+    kt.upsert(spark, table, batch_id, post_states(records, up.MOMENT_COLUMNS), up.merge_moments)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """Each post's dated versions; one lasts until the next begins, however late the records between them came."""
+    moments = kt.read_version(spark, table).select("id", "fetched_at", F.struct(*HISTORY_COLUMNS).alias("state"))
+    return versions(moments, "id", "fetched_at").select("id", "version", "valid_from", "valid_to", "state.*")
+
+
+def post_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Full history of every post as dated versions, built by merging monthly batches."""
+    table = f"{lasting_dir(spark, 'post_history', folder)}/moments"
+    for batch_id, batch in due_batches(spark, table, read_table(spark, folder, "post_records"), "fetched_at"):
+        upsert_history(spark, table, batch_id, batch)
+    return read_history(spark, table)
+
+
+POST_HISTORY_UPSERT_SQL = f"""
+WITH m AS (SELECT id, fetched_at, {{'title': title, 'username': username, 'category_name': p.category.name,
+                  'view_count': view_count, 'comment_count': comment_count, 'upvote_count': upvote_count,
+                  'share_count': share_count, 'average_rating': average_rating}} AS state
+           FROM post_records p QUALIFY row_number() OVER (PARTITION BY id, fetched_at ORDER BY {FIRST_RECORD_ORDER}) = 1),
+s AS (SELECT *, lag(state) OVER w AS previous, row_number() OVER w AS place FROM m WINDOW w AS (PARTITION BY id ORDER BY fetched_at)),
+v AS (SELECT * FROM s WHERE place = 1 OR state IS DISTINCT FROM previous)
+SELECT id, (row_number() OVER w)::INT AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to, state.title,
+       state.username, state.category_name, state.view_count, state.comment_count, state.upvote_count, state.share_count,
+       state.average_rating
+FROM v WINDOW w AS (PARTITION BY id ORDER BY fetched_at)
+"""
+
 CURRENT_POSTS_UPSERT_SQL = f"""
 WITH c AS (SELECT * FROM post_records p QUALIFY row_number() OVER (PARTITION BY id ORDER BY {FIRST_RECORD_ORDER}) = 1),
 f AS (SELECT id, list_sort(list_distinct(list(feed))) AS feeds FROM post_records GROUP BY id),
