@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators import keyed_table as kt
+from reelkit.operators import like_model as lm
 from reelkit.operators.current import post_states
 from reelkit.operators.fair_ratings import fair_ratings
 from reelkit.operators.history import count_earlier, happens_within, latest_state
@@ -14,6 +16,7 @@ from reelkit.session import lasting_dir
 from reelkit.sources.tables import read_table
 
 LIKED_WITHIN_DAYS = 7
+SCORE_FROM = "2026-06-01T00:00:00Z"
 
 
 def view_examples(log: DataFrame, records: DataFrame) -> DataFrame:
@@ -46,6 +49,40 @@ def ranking_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return kt.replace(f"{out}/examples", view_examples(log, read_table(spark, folder, "post_records")))
 
 
+def predict_likes(spark: SparkSession, folder: str, score_from: str = SCORE_FROM) -> DataFrame:
+    """The chance of a like for every view from a point in time on, learned from views settled by then.
+
+    The model is saved, and so is a table with the start of the log, which scoring new views needs, and the quality
+    on the scored views: log loss beside that of the training views' share of likes, and how often a liked view
+    scores above another one. Without both liked and other training views, every view gets their share of likes.
+    """
+    out = lasting_dir(spark, "predict_likes", folder)
+    views = ranking_training_set(spark, folder)
+    cut = F.lit(score_from).cast("timestamp")
+    log_start = F.timestamp_micros(F.lit(views.agg(F.min(F.unix_micros("occurred_at"))).first()[0] or 0))
+    views = lm.with_rates(views, log_start)
+    training = views.where(F.col("occurred_at") < cut - F.expr(f"INTERVAL {LIKED_WITHIN_DAYS} DAYS"))
+    later = views.where(F.col("occurred_at") >= cut)
+    total, liked = training.agg(F.count("*"), F.count_if("liked")).first()
+    share = F.lit((liked + 0.5) / (total + 1))
+    if 0 < liked < total:
+        model = lm.fit_like_model(training)
+        version = kt.new_version(spark, f"{out}/model")
+        model.write().save(version)
+        kt.commit(spark, version)
+        later = lm.like_chances(model, later)
+    else:
+        later = later.withColumn("chance", share)
+    scored = kt.replace(f"{out}/scores", later.select("activity_id", "liked", "chance"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="chance", labelCol="label", numBins=0)
+    above = None if scored.isEmpty() else evaluator.evaluate(scored.select("chance", F.col("liked").cast("double").alias("label")))
+    kt.replace(f"{out}/quality", scored.agg(
+        F.count("*").alias("views"), F.count_if("liked").alias("liked"), lm.log_loss(F.col("chance"), F.col("liked")).alias("log_loss"),
+        lm.log_loss(share, F.col("liked")).alias("log_loss_of_share"), F.lit(above).cast("double").alias("liked_scores_above"),
+        log_start.alias("log_start")))
+    return scored.select("activity_id", F.col("chance").alias("probability"))
+
+
 def fair_post_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each rated post's mean rating, and the rating it gets once harsh and generous users are corrected for."""
     rated = events(spark, folder, ["username", "post_id", "action", "rating"]).where(
