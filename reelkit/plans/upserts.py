@@ -52,8 +52,8 @@ def due_batches(spark: SparkSession, table: str, df: DataFrame, ts_col: str) ->
 def upsert_posts(spark: SparkSession, table: str, batch_id: int, records: DataFrame) -> None:
     """Merge one batch of post records into the current-posts table at ``table``."""
     state, prints = up.post_batch_state(records)
-    kt.upsert(spark, f"{table}/posts", batch_id, state, up.merge_posts)
-    kt.upsert(spark, f"{table}/prints", batch_id, prints, up.merge_prints)
+    kt.upsert(spark, f"{table}/posts", batch_id, state, up.merge_posts, ["id"])
+    kt.upsert(spark, f"{table}/prints", batch_id, prints, up.merge_prints, ["id", "fp"])
 
 
 def read_current_posts(spark: SparkSession, table: str) -> DataFrame:
@@ -75,8 +75,8 @@ def current_posts_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_users(spark: SparkSession, table: str, batch_id: int, records: DataFrame) -> None:
     state, prints = up.user_batch_state(records)
-    kt.upsert(spark, f"{table}/users", batch_id, state, up.merge_users)
-    kt.upsert(spark, f"{table}/prints", batch_id, prints, up.merge_prints)
+    kt.upsert(spark, f"{table}/users", batch_id, state, up.merge_users, ["id"])
+    kt.upsert(spark, f"{table}/prints", batch_id, prints, up.merge_prints, ["id", "fp"])
 
 
 def current_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +93,11 @@ def current_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_daily(spark: SparkSession, table: str, batch_id: int, activity: DataFrame) -> None:
     """Merge one batch of activity into the daily post stats; seen event ids are kept alongside."""
-    seen = kt.read_version(spark, f"{table}/seen", below=batch_id)
+    seen = kt.read_matching(spark, f"{table}/seen", activity, below=batch_id)
     fresh = up.new_events(activity, seen).persist()
     try:
-        kt.upsert(spark, f"{table}/daily", batch_id, up.daily_counts(fresh), up.merge_daily)
-        kt.upsert(spark, f"{table}/seen", batch_id, fresh.select("activity_id"),
-                  lambda base, ids: ids if base is None else base.unionByName(ids))
+        kt.upsert(spark, f"{table}/daily", batch_id, up.daily_counts(fresh), up.merge_daily, ["post_id"])
+        kt.append(spark, f"{table}/seen", batch_id, fresh.select("activity_id"), ["activity_id"])
     finally:
         fresh.unpersist()
 
@@ -118,7 +117,8 @@ HISTORY_COLUMNS = ["title", "username", "category_name", "view_count", "comment_
 
 def upsert_history(spark: SparkSession, table: str, batch_id: int, records: DataFrame) -> None:
     """Merge one batch of post records into the table of what each post looked like at each moment."""
-    kt.upsert(spark, table, batch_id, post_states(records, up.MOMENT_COLUMNS), up.merge_moments)
+    kt.upsert(spark, table, batch_id, post_states(records, up.MOMENT_COLUMNS), up.merge_moments,
+              ["id", "fetched_at"])
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:

@@ -95,6 +95,33 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file, such as a list of folders."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under another name and rename it, so that readers see the old text or the new one."""
+    fs, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    target = fs.Path(path)
+    begun = fs.Path(target.getParent(), f"_{uuid.uuid4().hex[:12]}")
+    stream = begun.getFileSystem(conf).create(begun, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    how = spark._sc._gateway.new_array(fs.Options.Rename, 1)
+    how[0] = fs.Options.Rename.OVERWRITE
+    # Qualified paths: a plain path would be looked up on the default file system of the context.
+    qualified = [begun.getFileSystem(conf).makeQualified(p) for p in (begun, target)]
+    fs.FileContext.getFileContext(qualified[1].toUri(), conf).rename(*qualified, how)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
