@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_MINUTES = 60
+SLICE_MINUTES = 7 * 24 * 60  # most keys have few rows an hour, so that shorter slices leave nearly as many totals as rows
 
 
 def _slice(at: str, minutes: int) -> Column:
