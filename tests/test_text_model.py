@@ -89,3 +89,32 @@ def test_hot_key_spread_over_blocks_with_large_ids(spark):
     got = ts.top_k_cosine(members, vectors, 3, exclude_members=True, block_rows=5).orderBy("rank").collect()
     assert [r.id for r in got] == [big + 30, big + 31, big + 32]
     assert all(r.score == pytest.approx(1.0) for r in got)
+
+
+def _posts_of_kinds(spark):
+    import random
+    rnd = random.Random(5)
+    shared = ["pasta sauce kitchen recipe", "guitar chords music lesson", "mountain trail walking boots"]
+    rows = [(i, f"{' '.join(rnd.choice(['red', 'blue', 'green', 'old', 'new', 'big']) for _ in range(i % 4))} {shared[i % 3]}")
+            for i in range(1, 90)] + [(90, "red pasta"), (91, "guitar boots"), (92, "")]
+    docs = _docs(spark, rows)
+    return ts.tfidf(ts.tokenize(docs)), docs.select("id", (F.col("id") % 3 + 10).alias("kind"))
+
+
+@pytest.mark.parametrize("size", [1, 7])
+def test_kinds_do_not_change_the_closest_posts(spark, size):
+    weights, kinds = _posts_of_kinds(spark)
+    links = weights.select((F.col("id") % (90 // size)).alias("qkey"), F.col("id").alias("member")).distinct()
+    apart, together = ts.pack_vectors(weights, kinds=kinds), ts.pack_vectors(weights)
+    found = [{(r.qkey, r["rank"]): (r.id, r.score) for r in ts.closest(links, p, p, 4, exclude_members=True, block_rows=2).collect()}
+             for p in (apart, together)]
+    assert found[0] == found[1] and len(found[0]) > 40
+
+
+def test_posts_are_not_compared_with_kinds_out_of_reach(spark):
+    weights, kinds = _posts_of_kinds(spark)
+    packed = ts.pack_vectors(weights.where("id < 90"), kinds=kinds)
+    reach = ts._kinds_in_reach(ts._kind_limits(packed))
+    schema = "id long, kind long, t array<int>, w array<double>"
+    assert packed.withColumn("floor", F.lit(0.95)).mapInArrow(reach, schema).count() == 0
+    assert packed.where("id = 3").withColumn("floor", F.lit(0.0)).mapInArrow(reach, schema).count() == 2
