@@ -118,3 +118,24 @@ def test_posts_are_not_compared_with_kinds_out_of_reach(spark):
     schema = "id long, kind long, t array<int>, w array<double>"
     assert packed.withColumn("floor", F.lit(0.95)).mapInArrow(reach, schema).count() == 0
     assert packed.where("id = 3").withColumn("floor", F.lit(0.0)).mapInArrow(reach, schema).count() == 2
+
+
+def test_posts_of_one_key_do_not_lengthen_the_lists(spark, monkeypatch):
+    # All posts of key 1 are alike, so each of them has more of its own than others among the closest.
+    rows = [(i, "pasta sauce kitchen") for i in range(1, 40)] + [(i, f"pasta sauce {'red ' * (i % 3)}pan") for i in range(40, 60)]
+    weights = ts.tfidf(ts.tokenize(_docs(spark, rows)))
+    packed = ts.pack_vectors(weights)
+    links = packed.select(F.when(F.col("id") < 40, 1).otherwise(F.col("id") % 4 + 2).alias("qkey"), F.col("id").alias("member"))
+    sizes, compare = [], ts._compare
+    monkeypatch.setattr(ts, "_compare", lambda queries, docs, k, *rest: sizes.append(k) or compare(queries, docs, k, *rest))
+    got = {(r.qkey, r["rank"]): (r.id, r.score) for r in ts.closest(links, packed, packed, 3, exclude_members=True, block_rows=2).collect()}
+    assert set(sizes) == {3}
+    keys = {r.member: r.qkey for r in links.collect()}
+    scores = {}
+    for r in ts.positive_cosines(packed, packed).collect():
+        if keys[r.member] != keys[r.id]:
+            best = scores.setdefault(keys[r.member], {})
+            best[r.id] = max(best.get(r.id, 0.0), r.score)
+    want = {(key, rank): (id, score) for key, found in scores.items()
+            for rank, (id, score) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:3], 1)}
+    assert got == want
