@@ -139,3 +139,14 @@ def test_posts_of_one_key_do_not_lengthen_the_lists(spark, monkeypatch):
     want = {(key, rank): (id, score) for key, found in scores.items()
             for rank, (id, score) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:3], 1)}
     assert got == want
+
+
+def test_only_the_closest_posts_of_a_member_meet_its_keys(spark, monkeypatch):
+    weights, kinds = _posts_of_kinds(spark)
+    packed = ts.pack_vectors(weights, kinds=kinds)
+    links = packed.select(F.explode(F.array(F.col("id") % 7, F.lit(8).cast("long"))).alias("qkey"), F.col("id").alias("member"))
+    lists, stored = [], ts._stored
+    monkeypatch.setattr(ts, "_stored", lambda rows: lists.append(stored(rows)) or lists[-1])
+    assert ts.closest(links, packed, packed, 2, exclude_members=True, block_rows=1).count() > 10
+    first = next(rows for rows in lists if {"member", "id", "score"} <= set(rows.columns))
+    assert first.groupBy("member").count().where("count > 2").isEmpty()
