@@ -22,29 +22,35 @@ def _earlier_slices(*keys: str):
 
 
 def count_earlier(rows: DataFrame, keys: list[str], at: str, name: str, minutes: int = SLICE_MINUTES) -> DataFrame:
-    """Rows with ``name``: how many rows of the same keys have a smaller ``at``. Keys and ``at`` must not be null."""
+    """Rows with ``name``: how many rows of the same keys have a smaller ``at``; 0 where a key is null.
+
+    Rows without ``at`` are left out. The left join lets Spark skip this count wherever a later step of the plan
+    reads the rows but not ``name``.
+    """
     sliced = rows.withColumn("_slice", _slice(at, minutes))
     before = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows")).select(
         *keys, "_slice", F.coalesce(F.sum("_rows").over(_earlier_slices(*keys)), F.lit(0)).alias("_before"))
     within = F.rank().over(Window.partitionBy(*keys, "_slice").orderBy(at)) - 1
-    return (sliced.withColumn("_within", within).join(before, [*keys, "_slice"])
-            .withColumn(name, (F.col("_before") + F.col("_within")).cast("long")).select(*rows.columns, name))
+    return (sliced.withColumn("_within", within).where(F.col("_slice").isNotNull()).join(before, [*keys, "_slice"], "left")
+            .withColumn(name, F.coalesce(F.col("_before") + F.col("_within"), F.lit(0)).cast("long")).select(*rows.columns, name))
 
 
 def latest_state(rows: DataFrame, states: DataFrame, key: str, at: str, name: str, minutes: int = SLICE_MINUTES) -> DataFrame:
     """Rows with ``name``: the ``state`` of their key that is latest but not after ``at``, null without one.
 
-    ``states`` has the columns ``key``, ``at`` and ``state``, with one non-null state per key and moment.
+    ``states`` has the columns ``key``, ``at`` and ``state``, with one non-null state per key and moment. Rows without
+    a key or ``at`` are left out.
     """
     known = states.select(key, at, "state").withColumn("_slice", _slice(at, minutes))
     asked = rows.select(key, at, F.struct(*rows.columns).alias("_row")).withColumn("_slice", _slice(at, minutes))
-    line = known.unionByName(asked, allowMissingColumns=True)
+    # Filtered here, so that both uses of the line read the states from the same shuffle.
+    line = known.unionByName(asked, allowMissingColumns=True).where(F.col(key).isNotNull() & F.col("_slice").isNotNull())
     before = line.groupBy(key, "_slice").agg(F.max_by("state", F.when(F.col("state").isNotNull(), F.col(at))).alias("_last")).select(
         key, "_slice", F.last("_last", ignorenulls=True).over(_earlier_slices(key)).alias("_before"))
     # A state comes before the rows of its own moment.
     within = F.last("state", ignorenulls=True).over(
         Window.partitionBy(key, "_slice").orderBy(at, F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0))
-    return (line.withColumn("_within", within).where(F.col("_row").isNotNull()).join(before, [key, "_slice"])
+    return (line.withColumn("_within", within).where(F.col("_row").isNotNull()).join(before, [key, "_slice"], "left")
             .select("_row.*", F.coalesce("_within", "_before").alias(name)))
 
 

@@ -26,7 +26,7 @@ def view_examples(log: DataFrame, records: DataFrame) -> DataFrame:
     """
     log = log.where(F.col("user_handle").isNotNull()).select(
         "activity_id", F.col("user_handle").alias("username"), "post_id", "action", "occurred_at")
-    counted = count_earlier(count_earlier(log, ["username"], "occurred_at", "user_events"),
+    counted = count_earlier(count_earlier(log, ["username"], "occurred_at", "user_events").where("post_id IS NOT NULL"),
                             ["post_id"], "occurred_at", "post_events")
     views = happens_within(counted.where("action = 'view'").drop("action"), log.where("action = 'like'"),
                            ["username", "post_id"], "occurred_at", LIKED_WITHIN_DAYS, "liked")
@@ -35,9 +35,7 @@ def view_examples(log: DataFrame, records: DataFrame) -> DataFrame:
         F.col("id").alias("post_id"), F.col("fetched_at").alias("occurred_at"), F.struct(*known).alias("state"))
     views = latest_state(views, states, "post_id", "occurred_at", "state").select(
         "*", *[F.col(f"state.{c}").alias(c) for c in known]).drop("state")
-    named = count_earlier(views.where("category_name IS NOT NULL"), ["username", "category_name"], "occurred_at", "category_views")
-    unnamed = views.where("category_name IS NULL").withColumn("category_views", F.lit(0).cast("long"))
-    return named.unionByName(unnamed).select(
+    return count_earlier(views, ["username", "category_name"], "occurred_at", "category_views").select(
         "activity_id", "username", "post_id", "occurred_at", *known, "user_events", "post_events", "category_views", "liked")
 
 

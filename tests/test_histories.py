@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from reelkit.operators import history
 from reelkit.operators.fair_ratings import fair_ratings
 from reelkit.plans import upserts
+from reelkit.plans.training import view_examples
 from reelkit.sources.tables import read_table
+from tests.conftest import data_root
 
 START = datetime.datetime(2026, 3, 1)
 
@@ -45,6 +47,30 @@ def test_happens_within_includes_both_ends(spark):
     assert got == {0: True, 1: True, 2: True, 3: False}
 
 
+def test_counts_are_left_out_where_nobody_reads_them(spark):
+    rows = spark.createDataFrame([("a", "b", START)], "one string, other string, at timestamp")
+    twice = history.count_earlier(history.count_earlier(rows, ["one"], "at", "first"), ["other"], "at", "second")
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (twice, twice.select("second"))]
+    assert joins == [2, 1]
+
+
+def test_examples_of_odd_events(spark):
+    log = spark.createDataFrame(
+        [(1, "u", 1, "view", _moment(5)), (2, "u", 1, "view", _moment(5)), (3, "u", None, "view", _moment(6)), (4, "u", 2, "view", _moment(7)),
+         (5, "u", 1, "like", _moment(8)), (6, "u", 2, "view", _moment(9)), (7, "u", 1, "view", _moment(9)), (8, None, 1, "view", _moment(1)),
+         (9, "v", 1, "view", None), (10, "v", None, "like", None)],
+        "activity_id long, user_handle string, post_id long, action string, occurred_at timestamp")
+    records = spark.read.parquet(f"{data_root()}/sf0.001/post_records.parquet").limit(1)
+    known = {"id": F.lit(1).cast("long"), "fetched_at": F.lit(_moment(5)), "category": F.col("category").withField("name", F.lit("art"))}
+    unnamed = {"id": F.lit(2).cast("long"), "fetched_at": F.lit(_moment(0)), "category": F.lit(None).cast(records.schema["category"].dataType)}
+    timeless = {"id": F.lit(2).cast("long"), "fetched_at": F.lit(None).cast("timestamp")}
+    records = records.withColumns(known).union(records.withColumns(known)).union(records.withColumns(unnamed)).union(records.withColumns(timeless))
+    got = {r["activity_id"]: (r["category_name"], r["user_events"], r["post_events"], r["category_views"], r["liked"])
+           for r in view_examples(log, records).collect()}
+    assert got == {1: ("art", 0, 0, 0, True), 2: ("art", 0, 0, 0, True), 4: (None, 3, 0, 0, False),
+                   6: (None, 5, 1, 0, False), 7: ("art", 5, 3, 2, False)}
+
+
 @pytest.mark.parametrize("minutes", [3, 100_000])
 def test_versions_are_runs_of_equal_states(spark, minutes):
     values = [None, None, 1.0, math.nan, math.nan, 1.0, None, 2.0, 2.0]
