post_history_upsert: one shuffle per merge, and whole keys for versions

Symptom: post_history_upsert wrote 659 MB of shuffle for 0.05 GB of post records.
Evidence: Each merge shuffled the table by a struct of id and landing time, then again by the two columns for its buckets. Reading the versions took eleven more shuffles, 200 MB, to carry states between weekly slices of posts that mostly have one record a week.
Fix: Moments are grouped by the bucket key itself, so Spark writes them straight from that shuffle. Only posts with more than a thousandth of all rows are cut into slices; all others are ordered whole, in one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 816 -> 580 s, shuffle 6.88 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.04 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 386 -> 336 MB; at 6 GB of input CPU 2375 -> 1778 s, shuffle 41.42 -> 18.22 GB, spill 0.00 -> 0.00 GB, read 10.53 -> 10.45 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 810 -> 571 s, shuffle 6.98 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.02 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 386 -> 336 MB.

@@ -32,9 +32,9 @@ def asc_key(col: Column) -> list[Column]:
     return [col.isNull(), col]
 
 
-def latest_by(df: DataFrame, key: str, order: list[Column], columns: list[str] | None = None,
+def latest_by(df: DataFrame, key: str | list[str], order: list[Column], columns: list[str] | None = None,
               ties: list[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row whose ``order`` is smallest.
+    """One row per ``key`` (a column or several): the row whose ``order`` is smallest.
 
     ``order`` is a list of ordering fields built with :func:`desc_key` /
     :func:`asc_key`; the row's columns come back unchanged. Rows tied on them
@@ -42,11 +42,12 @@ def latest_by(df: DataFrame, key: str, order: list[Column], columns: list[str] |
     ascending with null first and NaN last, so the pick does not depend on
     partitioning, arrival order or, with ``ties``, on the columns asked for.
     """
-    cols = columns or [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else key
+    cols = columns or [c for c in df.columns if c not in keys]
     compared = list(dict.fromkeys([*(ties or []), *cols]))
     row = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *compared)
-    picked = df.groupBy(key).agg(F.min(row).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    picked = df.groupBy(*keys).agg(F.min(row).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def post_order() -> list[Column]:
@@ -94,8 +95,7 @@ def post_states(post_records: DataFrame, columns: list[str]) -> DataFrame:
 
     Of several records landed at one moment, that counts which would be the current one.
     """
-    flat = _flat_records(post_records, columns).withColumn("_moment", F.struct("id", "fetched_at"))
-    return latest_by(flat, "_moment", post_order(), columns, POST_TIES).select("_moment.*", *columns)
+    return latest_by(_flat_records(post_records, columns), ["id", "fetched_at"], post_order(), columns, POST_TIES)
 
 
 def current_users(user_records: DataFrame, columns: list[str]) -> DataFrame:

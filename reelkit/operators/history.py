@@ -2,7 +2,7 @@
 
 One post or user may hold a large share of all rows, so no step orders all rows of a key in one task. Time is cut
 into slices. Rows are ordered only within a slice of their key; what the slices before it add is one value per key
-and slice, computed from totals and joined back.
+and slice, computed from totals and joined back. Versions need this only for the few keys that hold much of a table.
 """
 
 from __future__ import annotations
@@ -70,11 +70,31 @@ def happens_within(rows: DataFrame, happened: DataFrame, keys: list[str], at: st
             .where(F.col("_row").isNotNull()).select("_row.*", name))
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The keys that hold more than a thousandth of all rows each: fewer than a thousand, however large the table is."""
+    share = rows.count() / 1000
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    return [row[0] for row in counts.where(F.col("_rows") > share).collect()]
+
+
 def versions(states: DataFrame, key: str, at: str, minutes: int = SLICE_MINUTES) -> DataFrame:
     """Unbroken runs of the same ``state`` per key: version, valid_from, valid_to (null for the last) and the state.
 
-    ``states`` has one row per key and moment. A null in a state equals a null, and NaN equals NaN.
+    ``states`` has one row per key and moment; rows that lack one are left out. A null in a state equals a null, and
+    NaN equals NaN. All rows of a key are ordered together, except for crowded keys, whose rows are cut into slices.
     """
+    crowded = F.col(key).isin(crowded_keys(states, key))
+    states = states.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    in_time = Window.partitionBy(key).orderBy(at)
+    starts = (states.where(~crowded).withColumn("_previous", F.lag("state").over(in_time))
+              .where(~F.col("state").eqNullSafe(F.col("_previous"))))
+    whole = starts.select(key, F.row_number().over(in_time).alias("version"), F.col(at).alias("valid_from"),
+                          F.lead(at).over(in_time).alias("valid_to"), "state")
+    return whole.unionByName(_sliced_versions(states.where(crowded), key, at, minutes))
+
+
+def _sliced_versions(states: DataFrame, key: str, at: str, minutes: int) -> DataFrame:
+    """:func:`versions` for keys of any number of rows: no task orders more than a slice of a key."""
     sliced = states.withColumn("_slice", _slice(at, minutes))
     before = sliced.groupBy(key, "_slice").agg(F.max_by("state", at).alias("_last")).select(
         key, "_slice", F.last("_last").over(_earlier_slices(key)).alias("_before"))

@@ -54,8 +54,7 @@ def merge_moments(base: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge what posts looked like at each moment, one row per id and fetched_at."""
     if base is None:
         return batch
-    rows = base.unionByName(batch).withColumn("_moment", F.struct("id", "fetched_at"))
-    return latest_by(rows, "_moment", post_order(), MOMENT_COLUMNS, POST_TIES).select("_moment.*", *MOMENT_COLUMNS)
+    return latest_by(base.unionByName(batch), ["id", "fetched_at"], post_order(), MOMENT_COLUMNS, POST_TIES)
 
 
 USER_STATE_COLUMNS = ["fetched_at", "username", "bio", "follower_count", "share_count", "is_verified"]

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkit.operators import history
+from reelkit.operators import upserts as up
+from reelkit.operators.current import post_states
 from reelkit.operators.fair_ratings import fair_ratings
 from reelkit.plans import upserts
 from reelkit.plans.training import view_examples
@@ -81,6 +83,27 @@ def test_versions_are_runs_of_equal_states(spark, minutes):
     assert got == [(n, _moment(at), end, v) for n, ((at, v), end) in enumerate(zip(starts, ends), 1)]
 
 
+def test_versions_of_crowded_and_other_keys(spark):
+    # Key 0 has most of the rows; the states of all keys change in turns of three.
+    moments = [(0, i) for i in range(1500)] + [(key, i) for key in range(1, 301) for i in range(2)] + [(None, 0)]
+    rows = spark.createDataFrame([(k, _moment(i), (i // 3 % 2,)) for k, i in moments] + [(1, None, (7,))], "key long, at timestamp, state struct<v:int>")
+    assert sorted(history.crowded_keys(rows, "key")) == [0, 1]
+    got = history.versions(rows, "key", "at", 7)
+    found = {(r["key"], r["version"]): (r["valid_from"], r["valid_to"], r["state"]["v"]) for r in got.collect()}
+    assert found == {(0, n + 1): (_moment(3 * n), _moment(3 * n + 3) if n < 499 else None, n % 2) for n in range(500)} | {
+        (key, 1): (_moment(0), None, 0) for key in range(1, 301)}
+
+
+def test_merged_moments_are_shuffled_once_for_their_buckets(spark, odd):
+    records = read_table(spark, odd, "post_records")
+    states = post_states(records, up.MOMENT_COLUMNS)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = up.merge_moments(states, states).repartition(buckets, "id", "fetched_at")
+    written.collect()
+    final = written._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "REPARTITION_BY_NUM" not in final
+
+
 def test_history_in_any_batch_order_and_replayed(spark, odd):
     batches = [batch for _, batch in upserts.month_batches(read_table(spark, odd, "post_records"), "fetched_at")]
     found = []
