@@ -33,7 +33,7 @@ def asc_key(col: Column) -> list[Column]:
 
 
 def latest_by(df: DataFrame, key: str | list[str], order: list[Column], columns: list[str] | None = None,
-              ties: list[str] | None = None) -> DataFrame:
+              ties: list[str] | None = None, also: list[Column] | None = None) -> DataFrame:
     """One row per ``key`` (a column or several): the row whose ``order`` is smallest.
 
     ``order`` is a list of ordering fields built with :func:`desc_key` /
@@ -41,13 +41,14 @@ def latest_by(df: DataFrame, key: str | list[str], order: list[Column], columns:
     are compared by the columns ``ties``, then by the other columns, all
     ascending with null first and NaN last, so the pick does not depend on
     partitioning, arrival order or, with ``ties``, on the columns asked for.
+    ``also`` are aggregates over all rows of a key, computed in the same pass.
     """
     keys = [key] if isinstance(key, str) else key
     cols = columns or [c for c in df.columns if c not in keys]
     compared = list(dict.fromkeys([*(ties or []), *cols]))
     row = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *compared)
-    picked = df.groupBy(*keys).agg(F.min(row).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    picked = df.groupBy(*keys).agg(F.min(row).alias("_row"), *(also or []))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols], *picked.columns[len(keys) + 1:])
 
 
 def post_order() -> list[Column]:
@@ -73,15 +74,16 @@ CURRENT_POST_COLUMNS = [
 ]
 
 
-def current_posts(post_records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_posts(post_records: DataFrame, columns: list[str] | None = None, also: list[Column] | None = None) -> DataFrame:
     """Current version of every post id, with the category flattened.
 
     Columns: ``id`` plus ``columns`` (default :data:`CURRENT_POST_COLUMNS`);
     category fields are null when the category is null. Only these and the
-    ordering fields are read from the scan.
+    ordering fields are read from the scan. ``also`` are aggregates of these
+    fields over all records of a post.
     """
     wanted = list(columns or CURRENT_POST_COLUMNS)
-    return latest_by(_flat_records(post_records, wanted), "id", post_order(), wanted, POST_TIES)
+    return latest_by(_flat_records(post_records, wanted), "id", post_order(), wanted, POST_TIES, also)
 
 
 def _flat_records(post_records: DataFrame, wanted: list[str]) -> DataFrame:

@@ -27,20 +27,19 @@ POST_STATE_COLUMNS = ["fetched_at", "feed", "view_count", *POST_TIES]
 
 
 def post_batch_state(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(latest row per id with its feed set, distinct (id, fingerprint)) of one batch."""
-    latest = current_posts(records, POST_STATE_COLUMNS)
-    feeds = records.groupBy("id").agg(F.collect_set("feed").alias("feeds"))
+    """(latest row per id with its sorted feed set, distinct (id, fingerprint)) of one batch; no state without an id."""
+    feeds = F.array_sort(F.collect_set("feed")).alias("feeds")
+    latest = current_posts(records.where(F.col("id").isNotNull()), POST_STATE_COLUMNS, [feeds])
     prints = records.select("id", fingerprint(records).alias("fp")).distinct()
-    return latest.join(feeds, "id"), prints
+    return latest, prints
 
 
 def merge_posts(base: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch's post state into the table (one row per id, at most two inputs per id)."""
-    rows = batch if base is None else base.unionByName(batch)
-    latest = latest_by(rows.drop("feeds"), "id", post_order(), POST_STATE_COLUMNS, POST_TIES)
-    feeds = rows.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("feeds"))))
-                                   .alias("feeds"))
-    return latest.join(feeds, "id")
+    if base is None:
+        return batch
+    feeds = F.array_sort(F.array_distinct(F.flatten(F.collect_list("feeds")))).alias("feeds")
+    return latest_by(base.unionByName(batch), "id", post_order(), POST_STATE_COLUMNS, POST_TIES, [feeds])
 
 
 def merge_prints(base: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelkit.operators import keyed_table as kt
+from reelkit.operators import upserts as up
 from reelkit.plans import streams, upserts
 from reelkit.sources.tables import read_table
 from reelkit.streaming import activity as st
@@ -32,6 +33,17 @@ def test_current_posts_any_batch_order_and_replay(spark, sf0001):
     assert _rows(upserts.read_current_posts(spark, backward)) == expected
 
 
+def test_post_states_of_a_batch_take_one_scan(spark, odd):
+    records = read_table(spark, odd, "post_records")
+    records = records.union(records.limit(5).withColumn("id", F.lit(None).cast("long")))
+    state, _ = up.post_batch_state(records)
+    plans = [up.merge_posts(base, state)._jdf.queryExecution().optimizedPlan().toString() for base in (None, state)]
+    assert [plan.count("Join ") for plan in plans] == [0, 0]
+    expected = records.where("id IS NOT NULL").groupBy("id").agg(F.array_sort(F.collect_set("feed")).alias("feeds"))
+    for base in (None, state):
+        assert _rows(up.merge_posts(base, state).select("id", "feeds")) == _rows(expected)
+
+
 def test_daily_stats_replay_changes_nothing(spark, sf0001):
     activity = read_table(spark, sf0001, "post_activity")
     table = tempfile.mkdtemp(prefix="daily-")
